@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicatlas import tables
-from topicatlas.operators import reports
+from topicatlas.operators import reports, sketches
 from topicatlas.plans import maps, workspace
 from topicatlas.sources.sinks import materialize
 
@@ -111,3 +111,19 @@ def title_match_repair(spark: SparkSession, root: str) -> DataFrame:
     """Points that miss metadata only by case or spacing of the title."""
     return reports.title_match_repair(_t(spark, root, tables.POINTS), _t(spark, root, tables.METADATA))
 
+
+
+def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct titles and exact rows of each document table."""
+    names = (tables.METADATA, tables.POINTS, tables.TOPIC_NAMES, tables.CLUSTER_LABELS)
+    return sketches.approx_distinct({n: _t(spark, root, n).select("title") for n in names})
+
+
+def approx_abstract_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate abstract length quantiles per presentation year."""
+    return sketches.approx_length_quantiles(_t(spark, root, tables.METADATA))
+
+
+def approx_hot_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata titles holding at least 1% of rows, from a one-pass sketch."""
+    return sketches.heavy_hitters(_t(spark, root, tables.METADATA).select("title"))
