@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicatlas import tables
-from topicatlas.operators import reports, sketches
+from topicatlas.operators import neighbors, reports, sketches
 from topicatlas.plans import maps, workspace
 from topicatlas.sources.sinks import materialize
 
@@ -127,3 +127,9 @@ def approx_abstract_length_quantiles(spark: SparkSession, root: str) -> DataFram
 def approx_hot_titles(spark: SparkSession, root: str) -> DataFrame:
     """Metadata titles holding at least 1% of rows, from a one-pass sketch."""
     return sketches.heavy_hitters(_t(spark, root, tables.METADATA).select("title"))
+
+
+def nearest_neighbors_map(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other documents of every growth-map document."""
+    work = tables.new_output_dir(spark, "nearest_neighbors")
+    return neighbors.nearest_neighbors(workspace.growth_map_view(spark, root), 5, work)
