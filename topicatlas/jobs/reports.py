@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicatlas import tables
-from topicatlas.operators import neighbors, reports, sketches
+from topicatlas.operators import near_duplicates, neighbors, reports, sketches
 from topicatlas.plans import maps, workspace
 from topicatlas.sources.sinks import materialize
 
@@ -133,3 +133,9 @@ def nearest_neighbors_map(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other documents of every growth-map document."""
     work = tables.new_output_dir(spark, "nearest_neighbors")
     return neighbors.nearest_neighbors(workspace.growth_map_view(spark, root), 5, work)
+
+
+def near_duplicate_abstracts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct documents whose abstracts are nearly the same text."""
+    docs = maps.first_metadata(_t(spark, root, tables.METADATA)).where("title IS NOT NULL")
+    return near_duplicates.near_duplicate_pairs(docs.select("title", "abstract"))
