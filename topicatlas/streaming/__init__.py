@@ -1 +1 @@
-"""Structured Streaming jobs that keep the maps and facets current."""
+"""Structured Streaming jobs: a growth map kept current and running facet counts."""
