@@ -37,7 +37,7 @@ def test_batches_in_any_order_give_the_growth_map(spark, folder):
     for b in batches:
         growth_table.merge_points(spark, path, b, meta, labels, counts, os.path.join(work, "staging"), buckets=8)
     table = growth_table.read_table(spark, path)
-    assert table.count() == table.select("title").distinct().count() + (0 if table.where("title IS NULL").count() == 0 else 0)
+    assert table.count() == table.select("title").distinct().count()
     assert_same_rows(growth_table.published(table), root, _sql("plans/growth_map.sql"))
 
 
@@ -49,7 +49,8 @@ def test_repeat_merge_changes_nothing(spark):
     staging = os.path.join(work, "staging")
     growth_table.merge_points(spark, path, points, meta, labels, counts, staging, buckets=4)
     before = sorted(map(tuple, growth_table.read_table(spark, path).collect()), key=repr)
-    growth_table.merge_points(spark, path, points, meta, labels, counts, staging, buckets=4)
+    # No bucket count given: the table's own count (4) must be used, not the session's.
+    growth_table.merge_points(spark, path, points, meta, labels, counts, staging)
     after = sorted(map(tuple, growth_table.read_table(spark, path).collect()), key=repr)
     assert before == after
 

@@ -30,7 +30,8 @@ from topicatlas.operators.dedup import keep_first
 from topicatlas.plans import maps
 
 BUCKET = "title_bucket"
-DEFAULT_BUCKETS = 64
+# The table's bucket count, stored in every row (one dictionary entry per file).
+BUCKET_COUNT = "title_buckets"
 
 TABLE_SCHEMA = T.StructType(
     [
@@ -45,11 +46,21 @@ TABLE_SCHEMA = T.StructType(
         T.StructField("abstract", T.StringType()),
         T.StructField("point_ord", T.LongType()),
         T.StructField("topic_id", T.LongType()),
+        T.StructField(BUCKET_COUNT, T.IntegerType()),
         T.StructField(BUCKET, T.IntegerType()),
     ]
 )
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Title buckets of a new table: the session's shuffle parallelism.
+
+    A cluster sized for its data runs with a matching shuffle partition
+    count, so each bucket stays about one task's worth of rows.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def title_bucket(title, buckets: int) -> F.Column:
     """Stable bucket of a title (null titles share one bucket)."""
     return F.pmod(F.xxhash64(title), F.lit(buckets)).cast("int")
@@ -60,7 +71,9 @@ def growth_rows_for(
 ) -> DataFrame:
     """Growth rows, with point order, topic id and bucket, for a batch of points."""
     rows = maps.growth_map(points, metadata, labels, counts, keep_point_order=True)
-    return rows.withColumn(BUCKET, title_bucket(F.col("title"), buckets))
+    return rows.withColumns(
+        {BUCKET_COUNT: F.lit(buckets).cast("int"), BUCKET: title_bucket(F.col("title"), buckets)}
+    )
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -77,6 +90,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count the table at `path` was written with, or None if it has no rows."""
+    if not _exists(spark, path):
+        return None
+    row = read_table(spark, path).select(BUCKET_COUNT).limit(1).first()
+    return int(row[0]) if row else None
+
+
 def published(table: DataFrame) -> DataFrame:
     """The growth map's nine published columns."""
     return table.select(*maps.GROWTH_MAP_COLUMNS)
@@ -95,14 +116,17 @@ def merge_points(
     labels: DataFrame,
     counts: DataFrame,
     staging_root: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> None:
     """Merge a batch of map points into the table at `path`, by title.
 
     A title new to the table is inserted; an existing title's row is
     replaced only when the batch holds a point with a lower `point_ord`.
     `staging_root` is a shared folder for this merge's intermediate table.
+    The bucket count of an existing table is read from the table itself.
     """
+    stored = stored_buckets(spark, path)
+    buckets = stored or buckets or default_buckets(spark)
     incoming = growth_rows_for(points, metadata, labels, counts, buckets)
     cols = TABLE_SCHEMA.fieldNames()
     if not _exists(spark, path):

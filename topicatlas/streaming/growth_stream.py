@@ -26,7 +26,7 @@ def start_growth_stream(
     counts: DataFrame,
     table_path: str,
     checkpoint_dir: str,
-    buckets: int = growth_table.DEFAULT_BUCKETS,
+    buckets: int | None = None,
     available_now: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
