@@ -165,3 +165,25 @@ def test_invalid_bytes_match_python(spark, folder):
         lines = sum(1 for line in b.split(b"\n") if len(line.decode("utf-8", errors="ignore").encode("utf-8")) != len(line))
         want[f["file_id"]] = (bad, lines)
     assert got == want
+
+
+def test_scan_csv_files_from_storage(spark, tmp_path):
+    from topicatlas.sources import csv_files
+
+    # Made-up export files: a BOM, CRLF ends, a quoted line break, an invalid
+    # byte, a missing-value token, drifting header case and an overlong record.
+    (tmp_path / "a.csv").write_bytes(
+        b'\xef\xbb\xbfTitle,Abstract,X,Y,Topic (Post_Forced),TopicName (PostForced)\r\n'
+        b'"One, two","line\nbreak",1.5,-2,3.0,3_a_b_c\r\n'
+        b'Bad\xff byte,NA,nan,4,x,\r\n'
+        b'too,many,cells,1,2,3,4\r\n'
+    )
+    (tmp_path / "notes.txt").write_bytes(b"not an export")
+    rows = csv_files.scan_csv(spark, str(tmp_path), "points").collect()
+    got = sorted((r.record_no, r.title, r.abstract, r.x, r.y, r.topic_id, r.topic_key) for r in rows)
+    assert got == [
+        (1, "One, two", "line\nbreak", 1.5, -2.0, 3, "3_a_b_c"),
+        (2, "Bad byte", None, None, 4.0, None, None),
+    ]
+    recs = csv_files.scan_csv_records(spark, str(tmp_path)).collect()
+    assert sorted(r.n_cells for r in recs) == [6, 6, 7]
