@@ -187,3 +187,59 @@ def test_scan_csv_files_from_storage(spark, tmp_path):
     ]
     recs = csv_files.scan_csv_records(spark, str(tmp_path)).collect()
     assert sorted(r.n_cells for r in recs) == [6, 6, 7]
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_records_cross_blocks(spark, folder, block_lines):
+    sfiles = spark.read.parquet(os.path.join(data_root(), folder, "source_files.parquet"))
+    got = {
+        (r.file_id, r.record_no): list(r.cells)
+        for r in C.parsed_records(sfiles, block_lines=block_lines).collect()
+    }
+    want = {}
+    for f in _files(folder):
+        for i, row in enumerate(_python_rows(f["body"])[1:], 1):
+            want[(f["file_id"], i)] = row
+    assert got == want
+
+
+# Made-up exports for the test: quoted cells holding line breaks, commas and
+# doubled quotes, lines that open or close quotes (including a line that is
+# only a quote), CRLF endings, a byte-order mark and invalid UTF-8 bytes.
+TRICKY = [
+    b'title,abstract,x\n"a\nb\nc",plain,1\nd,"e ""quoted""\r\nmore",2\r\n',
+    b'\xef\xbb\xbftitle,abstract\n"x\n"\n",y\n"\n"z,\xff\xfeok",w\nlast,"\n\n\n"\n',
+    b'h1,h2\n"one\n",\n"\n"\n",\n"\n"\n",\nend,x',
+    b'a,b\nq"uote,in"side\n"open, then""\n"" close",t\n',
+]
+
+
+def _tricky_files(spark):
+    rows = [Row(file_id=i + 1, kind="any", file_name=f"t{i}.csv", body=bytearray(b)) for i, b in enumerate(TRICKY)]
+    return spark.createDataFrame(rows)
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 4, 1 << 16])
+def test_tricky_records_match_python_csv(spark, block_lines):
+    got = {
+        (r.file_id, r.record_no): list(r.cells)
+        for r in C.parsed_records(_tricky_files(spark), block_lines=block_lines).collect()
+    }
+    want = {}
+    for i, body in enumerate(TRICKY):
+        for n, row in enumerate(_python_rows(body)[1:], 1):
+            want[(i + 1, n)] = row
+    assert got == want
+
+
+def test_tricky_headers_and_bad_bytes(spark):
+    files = _tricky_files(spark)
+    headers = {r.file_id: r.header for r in C.parsed_records(files).select("file_id", "header").distinct().collect()}
+    for i, body in enumerate(TRICKY):
+        assert headers[i + 1] == [_norm(h) for h in _python_rows(body)[0]]
+    bad = {r.file_id: (r.bad_bytes, r.bad_lines) for r in ingest.invalid_bytes(files).collect()}
+    for i, body in enumerate(TRICKY):
+        lines = body.split(b"\n")
+        per_line = [len(line) - len(line.decode("utf-8", errors="ignore").encode("utf-8")) for line in lines]
+        assert bad[i + 1] == (sum(per_line), sum(1 for n in per_line if n > 0))

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from topicatlas import tables
+from topicatlas.sources import csv_records as C
 from topicatlas.sources import ingest
 from topicatlas.sources.sinks import materialize
 
@@ -21,9 +22,14 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_kind(spark: SparkSession, source_files: DataFrame, export: ingest.ExportKind, out_dir: str) -> DataFrame:
-    """Write `out_dir`/typed and `out_dir`/quarantine for one export kind; return the typed table."""
-    materialize(ingest.overlong_records(source_files, export.kind), os.path.join(out_dir, "quarantine"))
-    return materialize(ingest.typed_table(source_files, export), os.path.join(out_dir, "typed"))
+    """Write `out_dir`/typed and `out_dir`/quarantine for one export kind; return the typed table.
+
+    The files are parsed once (their line states kept in `out_dir`/lines);
+    both tables are cut from the same records.
+    """
+    recs = C.parsed_records(source_files, [export.kind], work_dir=os.path.join(out_dir, "lines"))
+    materialize(ingest.overlong_from_records(recs), os.path.join(out_dir, "quarantine"))
+    return materialize(ingest.typed_from_records(recs, export), os.path.join(out_dir, "typed"))
 
 
 def _ingest(spark: SparkSession, root: str, export: ingest.ExportKind) -> DataFrame:

@@ -4,9 +4,9 @@ Files are read whole as binary cells (`binaryFile`), one row per file, and
 go through the same byte repair and parse as exports held in a table.  The
 file's path gives its identity: `file_id` is a 64-bit hash of the path.
 
-Each file is parsed by one task, so a file must fit in one task's memory
-(and below 2 GB, the binary cell limit); collections of many files
-parallelize across files.
+A file is read whole by one task (so below 2 GB, the binary cell limit),
+which only splits it into lines; the parse itself is spread over many
+tasks by blocks of lines.
 """
 
 from __future__ import annotations

@@ -92,12 +92,12 @@ def _typed(c: Column, kind: str) -> Column:
     return c
 
 
-def typed_table(source_files: DataFrame, export: ExportKind) -> DataFrame:
-    """The typed table of one export kind: file_id, record_no and its fields.
+def typed_from_records(recs: DataFrame, export: ExportKind) -> DataFrame:
+    """The typed table of one export kind from its parsed records: file_id, record_no and its fields.
 
     Records with more cells than the header are left out (see `overlong_records`).
     """
-    recs = C.parsed_records(source_files, [export.kind]).where(F.col("n_cells") <= F.col("n_header"))
+    fitting = recs.where((F.col("kind") == F.lit(export.kind)) & (F.col("n_cells") <= F.col("n_header")))
     cols = [
         _typed(
             C.missing_to_null(C.cell_of(F.col("cells"), F.col("header"), f.source, export.drop_first_column)),
@@ -105,17 +105,26 @@ def typed_table(source_files: DataFrame, export: ExportKind) -> DataFrame:
         ).alias(f.name)
         for f in export.fields
     ]
-    return recs.select("file_id", "record_no", *cols)
+    return fitting.select("file_id", "record_no", *cols)
 
 
-def overlong_records(source_files: DataFrame, kind: str | None = None) -> DataFrame:
+def typed_table(source_files: DataFrame, export: ExportKind, work_dir: str | None = None) -> DataFrame:
+    """The typed table of one export kind, parsed from the raw files."""
+    return typed_from_records(C.parsed_records(source_files, [export.kind], work_dir=work_dir), export)
+
+
+def overlong_from_records(recs: DataFrame) -> DataFrame:
     """Records with more cells than their header: file_id, record_no, n_cells, expected."""
-    recs = C.parsed_records(source_files, [kind] if kind else None)
     return recs.where(F.col("n_cells") > F.col("n_header")).select(
         "file_id", "record_no", "n_cells", F.col("n_header").alias("expected")
     )
 
 
+def overlong_records(source_files: DataFrame, kind: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Records with more cells than their header, parsed from the raw files."""
+    return overlong_from_records(C.parsed_records(source_files, [kind] if kind else None, work_dir=work_dir))
+
+
 def misfit_records(source_files: DataFrame) -> DataFrame:
     """Records whose cell count differs from the header's, over every file."""
     recs = C.parsed_records(source_files)
@@ -130,18 +139,16 @@ def header_inventory(source_files: DataFrame) -> DataFrame:
 
 
 def invalid_bytes(source_files: DataFrame) -> DataFrame:
-    """Per file: invalid UTF-8 bytes and the physical lines (split at LF) holding any."""
-    latin = F.decode(F.col("body"), C.LATIN1)
-    kept = F.regexp_replace(latin, C.UTF8_REPAIR, "$1")
-    lines = F.split(latin, "\n")
-    bad_lines = F.size(
-        F.filter(lines, lambda line: F.length(line) != F.length(F.regexp_replace(line, C.UTF8_REPAIR, "$1")))
-    )
-    return source_files.select(
-        "file_id",
-        "kind",
-        (F.length(latin) - F.length(kept)).cast("long").alias("bad_bytes"),
-        bad_lines.cast("long").alias("bad_lines"),
+    """Per file: invalid UTF-8 bytes and the physical lines (split at LF) holding any.
+
+    Counted per line, where the lines are spread over tasks, and summed per
+    file with a partial aggregate in each task.
+    """
+    lines = C.physical_lines(source_files)
+    bad = F.length("raw") - F.length(F.regexp_replace("raw", C.UTF8_REPAIR, "$1"))
+    return lines.groupBy("file_id", "kind").agg(
+        F.sum(bad).cast("long").alias("bad_bytes"),
+        F.sum((bad > 0).cast("long")).alias("bad_lines"),
     )
 
 
@@ -163,9 +170,7 @@ def missing_token_census(source_files: DataFrame) -> DataFrame:
 
 def missing_columns(source_files: DataFrame) -> DataFrame:
     """One row per file and required normalized name absent from its header."""
-    header = F.transform(
-        C.split_cells(F.element_at(C.split_records(C.decode_utf8("body")), 1)), C.normalize_header_name
-    )
+    header = C.header_names("body")
     required = F.lit(None).cast("array<string>")
     for k in KINDS.values():
         required = F.when(F.col("kind") == F.lit(k.kind), F.array(*[F.lit(n) for n in k.required])).otherwise(
