@@ -48,3 +48,12 @@ def test_job_matches_statement(spark, name, folder):
 def test_shared_relations_come_first():
     sql = statements.statement("view_summary")
     assert sql.index("growth_map AS (") < sql.index("explore_growth_views AS (")
+
+
+@pytest.mark.parametrize("name", ["join_points_metadata_inner", "join_points_metadata_left"])
+def test_hot_title_split_keeps_rows(spark, monkeypatch, name):
+    from topicatlas.plans import maps as plan_maps
+
+    monkeypatch.setattr(plan_maps, "HOT_KEY_ROWS", 2)
+    root = os.path.join(data_root(), "odd")
+    assert_same_rows(_job(name)(spark, root), root, statements.statement(name))

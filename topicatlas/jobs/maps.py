@@ -104,13 +104,17 @@ def _metadata(spark, root):
 
 def join_points_metadata_inner(spark: SparkSession, root: str) -> DataFrame:
     """Points paired with same-title metadata rows; metadata wins overlaps; unmatched dropped."""
-    j = joins.join_prefer_right(_points(spark, root), _metadata(spark, root), "title")
+    j = joins.join_prefer_right(
+        _points(spark, root), _metadata(spark, root), "title", hot_key_rows=maps.HOT_KEY_ROWS, spread_by="row_id"
+    )
     return j.select(*POINT_META_COLUMNS)
 
 
 def join_points_metadata_left(spark: SparkSession, root: str) -> DataFrame:
     """Every point with its same-title metadata rows; the point wins overlaps."""
-    j = joins.join_prefer_left(_points(spark, root), _metadata(spark, root), "title")
+    j = joins.join_prefer_left(
+        _points(spark, root), _metadata(spark, root), "title", hot_key_rows=maps.HOT_KEY_ROWS, spread_by="row_ord"
+    )
     return j.select(*POINT_META_COLUMNS)
 
 

@@ -66,6 +66,10 @@ GROWTH_MAP_COLUMNS = [
 ]
 
 
+# Rows of one title a join task takes before the title is split over several
+# tasks: a boilerplate or null title may hold a third of all rows.
+HOT_KEY_ROWS = 50_000
+
 def topic_map(
     points: DataFrame,
     metadata: DataFrame,

@@ -34,7 +34,7 @@ def prepared(spark: SparkSession, root: str, name: str, build: Callable[[], Data
     return spark.read.parquet(path)
 
 
-def build_topic_map(spark: SparkSession, root: str, hot_key_rows: int | None = None) -> DataFrame:
+def build_topic_map(spark: SparkSession, root: str, hot_key_rows: int | None = maps.HOT_KEY_ROWS) -> DataFrame:
     return maps.topic_map(
         tables.read_table(spark, root, tables.POINTS),
         tables.read_table(spark, root, tables.METADATA),
