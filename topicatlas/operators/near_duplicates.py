@@ -26,10 +26,14 @@ All steps are joins and aggregates on hashed keys; nothing is collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicatlas import tables
 from topicatlas.functions.scalars import WHITESPACE_RUN
+from topicatlas.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
 BANDS = 8
@@ -38,9 +42,13 @@ THRESHOLD = 0.9
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words of the text, split on any whitespace run."""
-    parts = F.split(F.lower(text), WHITESPACE_RUN)
-    return F.filter(parts, lambda w: F.length(w) > 0)
+    """Lower-cased words of the text, split on any whitespace run.
+
+    The text is trimmed of whitespace first, so the split yields no empty
+    word (and an all-whitespace text none at all) without a per-word filter.
+    """
+    trimmed = F.regexp_replace(F.lower(text), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITESPACE_RUN))
 
 
 def shingles(ws: Column, n: int = SHINGLE_WORDS) -> Column:
@@ -82,18 +90,27 @@ def near_duplicate_pairs(
     bands: int = BANDS,
     rows: int = ROWS,
     min_words: int = SHINGLE_WORDS,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Unordered pairs of titles whose abstracts reach `threshold` Jaccard similarity.
 
     `docs` holds one row per document: title (non-null, distinct) and
-    abstract.  Columns out: title_a < title_b, similarity (exact).
+    abstract.  Columns out: title_a < title_b, similarity (exact).  The
+    shingle sets, classes and memberships are written once under `work_dir`
+    (by default a fresh folder under the session's shared folder), since
+    the hashing, the scoring and the expansion all read them.
     """
+    work = work_dir or tables.new_output_dir(docs.sparkSession, "near_duplicates")
     d = docs.select("title", words("abstract").alias("_w")).where(F.size("_w") >= min_words)
     d = d.select("title", F.array_sort(shingles(F.col("_w"))).alias("shingles"))
-    d = d.withColumn("_set_hash", F.xxhash64("shingles"))
+    d = materialize(d.withColumn("_set_hash", F.xxhash64("shingles")), os.path.join(work, "docs"))
 
-    classes = d.groupBy("_set_hash", "shingles").agg(F.min("title").alias("_cls"))
-    members = d.join(classes, ["_set_hash", "shingles"]).select("_cls", "title")
+    classes = materialize(
+        d.groupBy("_set_hash", "shingles").agg(F.min("title").alias("_cls")), os.path.join(work, "classes")
+    )
+    members = materialize(
+        d.join(classes, ["_set_hash", "shingles"]).select("_cls", "title"), os.path.join(work, "members")
+    )
 
     keyed = band_keys(classes, "_cls", "shingles", bands, rows)
     a = keyed.select(F.col("_cls").alias("_a"), "_band", "_bkey")
