@@ -243,3 +243,20 @@ def test_tricky_headers_and_bad_bytes(spark):
         lines = body.split(b"\n")
         per_line = [len(line) - len(line.decode("utf-8", errors="ignore").encode("utf-8")) for line in lines]
         assert bad[i + 1] == (sum(per_line), sum(1 for n in per_line if n > 0))
+
+
+def test_scan_csv_indexed_skips_the_index_column(spark, tmp_path):
+    from topicatlas.sources import csv_files
+
+    # Made-up export: the first column is a row index, here itself named
+    # "title", which the lookup must pass over.
+    (tmp_path / "p.csv").write_bytes(
+        b"title,Title,Abstract,X,Y,Topic (Post_Forced),TopicName (PostForced)\n"
+        b"0,First,abs one,1,2,3,k3\n"
+        b"1,Second,abs two,5,6,7,k7\n"
+    )
+    rows = csv_files.scan_csv_indexed(spark, str(tmp_path), "points").collect()
+    got = sorted((r.record_no, r.title, r.abstract, r.x, r.y, r.topic_id, r.topic_key) for r in rows)
+    assert got == [(1, "First", "abs one", 1.0, 2.0, 3, "k3"), (2, "Second", "abs two", 5.0, 6.0, 7, "k7")]
+    lenient = csv_files.scan_csv_lenient(spark, str(tmp_path), "points").collect()
+    assert sorted(r.title for r in lenient) == ["0", "1"]

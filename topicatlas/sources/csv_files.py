@@ -11,6 +11,8 @@ tasks by blocks of lines.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +47,18 @@ def scan_csv(spark: SparkSession, path: str, kind: str, glob: str = "*.csv") ->
     """
     export = ingest.KINDS[kind]
     return ingest.typed_table(read_exports(spark, path, kind, glob), export)
+
+
+def scan_csv_indexed(spark: SparkSession, path: str, kind: str, glob: str = "*.csv") -> DataFrame:
+    """`scan_csv` for exports whose first column is a row index: that column
+    leaves the data, and header names are looked up among the other columns."""
+    export = dataclasses.replace(ingest.KINDS[kind], drop_first_column=True)
+    return ingest.typed_table(read_exports(spark, path, kind, glob), export)
+
+
+def scan_csv_lenient(spark: SparkSession, path: str, kind: str, glob: str = "*.csv") -> DataFrame:
+    """`scan_csv`, stated for exports known to hold broken bytes: every byte
+    that is not part of a well-formed UTF-8 sequence is deleted and its record
+    kept (valid characters, U+FFFD included, stay).  All scans here repair
+    bytes this way, so this is `scan_csv` under the name callers look for."""
+    return scan_csv(spark, path, kind, glob)
