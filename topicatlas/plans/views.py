@@ -5,11 +5,15 @@ type), picked topic codes or titles, and an optional viewport.  Search and
 viewport decide which map rows are visible; the selections flag visible
 rows and give them a display weight.
 
-Plan: the views table is a small parameter table (one row per saved view),
-so it is broadcast to the map's partitions and every map partition is
-checked against every view locally; the map itself is never shuffled.  The
-broadcast is used only after counting the views; beyond
-`MAX_BROADCAST_VIEWS` the planner's own join strategy takes over.
+Plan: views with a viewport meet the map on a grid.  The map's points are
+binned into `GRID_CELLS` x `GRID_CELLS` cells over the map's extent, each
+such view lists the cells its box overlaps, and the two meet in an
+equi-join on the cell; the exact test then runs on those pairs only, so a
+small viewport never scans the whole map.  Views without a viewport must
+test their search pattern on every map row (a regular expression cannot be
+looked up), so they are broadcast to the map's partitions after counting
+them; beyond `MAX_BROADCAST_VIEWS` the planner's own join strategy takes
+over.  Views with only some bounds see nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ from topicatlas.operators.filters import GROWTH_MAP_WEIGHTS, TOPIC_MAP_WEIGHTS
 
 MAX_BROADCAST_VIEWS = 100_000
 
+# Cells per axis of the grid that viewports and map points meet on.
+GRID_CELLS = 64
+
 VIEW_COLUMNS = {
     "req_id": "req_id",
     "pattern": "v_pattern",
@@ -36,8 +43,8 @@ VIEW_COLUMNS = {
 }
 
 
-def _views(views: DataFrame) -> DataFrame:
-    v = views.select(*[F.col(src).alias(dst) for src, dst in VIEW_COLUMNS.items()])
+def _views(views: DataFrame, renamed: bool = False) -> DataFrame:
+    v = views if renamed else views.select(*[F.col(src).alias(dst) for src, dst in VIEW_COLUMNS.items()])
     if v.count() <= MAX_BROADCAST_VIEWS:
         return F.broadcast(v)
     return v
@@ -71,10 +78,49 @@ def _picked(picks: str, value: str) -> Column:
     return (F.size(F.col(picks)) == 0) | F.coalesce(F.array_contains(F.col(picks), F.col(value)), F.lit(False))
 
 
+def _cell(v: Column, lo: float, size: float) -> Column:
+    """Grid cell index of a coordinate, clamped to the grid (NaN and infinities included)."""
+    c = F.floor((v - F.lit(lo)) / F.lit(size)).cast("double")
+    return F.least(F.greatest(c, F.lit(0.0)), F.lit(float(GRID_CELLS - 1))).cast("long")
+
+
+def _cell_range(lo: Column, hi: Column, start: float, size: float) -> Column:
+    a, b = _cell(lo, start, size), _cell(hi, start, size)
+    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
+
+
+def visible_pairs(map_rows: DataFrame, views: DataFrame, x: str = "x", y: str = "y", title: str = "title") -> DataFrame:
+    """Every (map row, view) pair where the row is visible in the view.
+
+    Columns: the map row's, then the view's under `VIEW_COLUMNS` names.
+    """
+    v = views.select(*[F.col(src).alias(dst) for src, dst in VIEW_COLUMNS.items()])
+    bounds = [F.col(c) for c in ("v_x_min", "v_x_max", "v_y_min", "v_y_max")]
+    no_box = bounds[0].isNull() & bounds[1].isNull() & bounds[2].isNull() & bounds[3].isNull()
+    has_box = bounds[0].isNotNull() & bounds[1].isNotNull() & bounds[2].isNotNull() & bounds[3].isNotNull()
+
+    free = _views(v.where(no_box), renamed=True)
+    out = map_rows.join(free, title_matches_column(title, "v_pattern"), "inner")
+
+    placed = map_rows.where(F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y))
+    ext = placed.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
+    if ext[0] is None:
+        return out
+    sx = (ext[1] - ext[0]) / GRID_CELLS or 1.0
+    sy = (ext[3] - ext[2]) / GRID_CELLS or 1.0
+    cells = v.where(has_box).select(
+        "*",
+        F.explode(_cell_range(F.col("v_x_min"), F.col("v_x_max"), ext[0], sx)).alias("_cx"),
+    ).select("*", F.explode(_cell_range(F.col("v_y_min"), F.col("v_y_max"), ext[2], sy)).alias("_cy"))
+    binned = placed.withColumns({"_cx": _cell(F.col(x), ext[0], sx), "_cy": _cell(F.col(y), ext[2], sy)})
+    boxed = binned.join(cells, ["_cx", "_cy"]).where(visible(title, x, y)).drop("_cx", "_cy")
+    return out.unionByName(boxed.select(*out.columns))
+
+
 def explore_growth(growth: DataFrame, views: DataFrame) -> DataFrame:
     """Visible growth-map documents per view, flagged by year, session type and picked titles."""
     on, off = GROWTH_MAP_WEIGHTS
-    pairs = growth.join(_views(views), visible(), "inner")
+    pairs = visible_pairs(growth, views)
     sel = _facets_selected("year", "session_type") & _picked("v_title_picks", "title")
     return pairs.select(
         "req_id",
@@ -92,7 +138,7 @@ def explore_growth(growth: DataFrame, views: DataFrame) -> DataFrame:
 def explore_topics(topic_map: DataFrame, views: DataFrame) -> DataFrame:
     """Visible topic-map rows per view, flagged by year, session type and picked topic codes."""
     on, off = TOPIC_MAP_WEIGHTS
-    pairs = topic_map.join(_views(views), visible(), "inner")
+    pairs = visible_pairs(topic_map, views)
     sel = _facets_selected("year", "session_type") & _picked("v_topic_picks", "topic_code")
     return pairs.select(
         "req_id",
