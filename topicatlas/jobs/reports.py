@@ -45,6 +45,11 @@ def session_type_topic_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.session_type_topic_mix(workspace.growth_map_table(spark, root))
 
 
+def topic_growth_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and session type: documents in 2019 and 2023 and their difference."""
+    return reports.topic_growth_by_session(workspace.growth_map_table(spark, root))
+
+
 def label_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: mapped titles, those with metadata, those with a usable label."""
     return reports.label_coverage(

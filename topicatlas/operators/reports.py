@@ -148,6 +148,21 @@ def session_type_topic_mix(growth_table: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("documents") / total)
 
 
+def topic_growth_by_session(growth_table: DataFrame, past: int = 2019, present: int = 2023) -> DataFrame:
+    """Per (topic, normalized session type): documents in the past and present
+    years and their difference, to see which presentation formats drive growth.
+
+    One partial aggregate over the growth map; topics and session types with
+    no document in either year still get a row with zero counts.
+    """
+    st = F.lower(trim_whitespace(F.col("session_type")))
+    per = growth_table.groupBy("topic_id", st.alias("session_type")).agg(
+        F.count_if(F.col("year") == F.lit(past)).alias("past_count"),
+        F.count_if(F.col("year") == F.lit(present)).alias("present_count"),
+    )
+    return per.withColumn("growth", F.col("present_count") - F.col("past_count"))
+
+
 def label_coverage(points: DataFrame, metadata: DataFrame, labels: DataFrame) -> DataFrame:
     """Per first-point topic: titles, titles with metadata, titles with a usable first label."""
     first = keep_first(points.select("row_ord", "title", "topic_id"), "title", "row_ord", key_col="_tk")
