@@ -206,12 +206,14 @@ def test_records_cross_blocks(spark, folder, block_lines):
 
 # Made-up exports for the test: quoted cells holding line breaks, commas and
 # doubled quotes, lines that open or close quotes (including a line that is
-# only a quote), CRLF endings, a byte-order mark and invalid UTF-8 bytes.
+# only a quote), CRLF endings, a byte-order mark, invalid UTF-8 bytes and a
+# header whose quoted name holds a line break.
 TRICKY = [
     b'title,abstract,x\n"a\nb\nc",plain,1\nd,"e ""quoted""\r\nmore",2\r\n',
     b'\xef\xbb\xbftitle,abstract\n"x\n"\n",y\n"\n"z,\xff\xfeok",w\nlast,"\n\n\n"\n',
     b'h1,h2\n"one\n",\n"\n"\n",\n"\n"\n",\nend,x',
     b'a,b\nq"uote,in"side\n"open, then""\n"" close",t\n',
+    b'"Ti\ntle",Abstract\r\nA,"b\r\nc"\r\n',
 ]
 
 

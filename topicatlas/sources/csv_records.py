@@ -83,12 +83,6 @@ def decode_utf8(body) -> Column:
     return F.regexp_replace(text, "^﻿", "")
 
 
-def split_records(text) -> Column:
-    """Records of the text; a final line end closes the last record and adds none."""
-    found = F.regexp_extract_all(text, F.lit(RECORD), 1)
-    return F.when(F.size(found) > 0, F.slice(found, 1, F.size(found) - 1)).otherwise(found)
-
-
 # A cell that opens with a quote: the quoted stretch and any text after it.
 _QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"(.*+)\z'
 
