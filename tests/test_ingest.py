@@ -262,3 +262,18 @@ def test_scan_csv_indexed_skips_the_index_column(spark, tmp_path):
     assert got == [(1, "First", "abs one", 1.0, 2.0, 3, "k3"), (2, "Second", "abs two", 5.0, 6.0, 7, "k7")]
     lenient = csv_files.scan_csv_lenient(spark, str(tmp_path), "points").collect()
     assert sorted(r.title for r in lenient) == ["0", "1"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_job_writes_typed_and_quarantine_from_one_parse(spark, folder, tmp_path):
+    from topicatlas.jobs import ingest as jobs
+
+    root = os.path.join(data_root(), folder)
+    sfiles = spark.read.parquet(os.path.join(root, "source_files.parquet"))
+    out = str(tmp_path / "points")
+    typed = jobs.ingest_kind(spark, sfiles, ingest.POINTS, out)
+    assert {tuple(r) for r in typed.collect()} == {tuple(r) for r in ingest.typed_table(sfiles, ingest.POINTS).collect()}
+    quarantine = {tuple(r) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    kinds = {r.file_id: r.kind for r in sfiles.select("file_id", "kind").collect()}
+    misfits = {tuple(r) for r in ingest.misfit_records(sfiles).collect()}
+    assert quarantine == {m for m in misfits if kinds[m[0]] == "points" and m[2] > m[3]}
