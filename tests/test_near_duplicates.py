@@ -38,7 +38,7 @@ def _check(got, exact):
         assert abs(exact[p] - s) < 1e-9
 
 
-def test_made_up_near_copies(spark):
+def _made_up_rows():
     # Made-up abstracts: a base text, exact copies, one-word edits, and noise.
     rnd = random.Random(3)
     vocab = [f"w{i}" for i in range(400)]
@@ -52,6 +52,11 @@ def test_made_up_near_copies(spark):
         rows.append((f"b{b}-edit", " ".join(words)))
     rows += [(f"n{i}", " ".join(rnd.choice(vocab) for _ in range(80))) for i in range(40)]
     rows += [("short", "too few words"), ("empty", ""), ("none", None)]
+    return rows
+
+
+def test_made_up_near_copies(spark):
+    rows = _made_up_rows()
     df = spark.createDataFrame(rows, "title string, abstract string")
     got = nd.near_duplicate_pairs(df).collect()
     exact = _exact_pairs(rows)
@@ -59,6 +64,19 @@ def test_made_up_near_copies(spark):
     assert len(got) == len({p for p, s in exact.items() if s >= 0.9})
 
 
+def test_sets_sharing_a_key_stay_apart(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # A key of three values makes different sets share keys, as a hash
+    # collision would.
+    monkeypatch.setattr(nd, "set_key", lambda c: F.pmod(F.xxhash64(c), F.lit(3)))
+    rows = _made_up_rows()
+    got = nd.near_duplicate_pairs(spark.createDataFrame(rows, "title string, abstract string")).collect()
+    exact = _exact_pairs(rows)
+    _check(got, exact)
+    assert len(got) == len({p for p, s in exact.items() if s >= 0.9})
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_metadata_pairs(spark, folder):
     meta = spark.read.parquet(os.path.join(data_root(), folder, "abstract_meta.parquet"))

@@ -84,6 +84,46 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def set_key(shingle_set: Column) -> Column:
+    """A 64-bit key of a sorted shingle set; equal sets have equal keys."""
+    return F.xxhash64(shingle_set)
+
+
+def _classes(d: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Classes of identical shingle sets, (_set_hash, shingles, _cls), and the
+    membership of every document, (_cls, title).  Both are written under `work`.
+
+    One partial aggregate per key keeps the least title and the least and
+    greatest set; where the two sets are equal, every document of that key
+    has that set, so its members are found by joining on the 64-bit key
+    alone and no set is shuffled again.  Only keys shared by different sets
+    are grouped by the set itself.
+    """
+    by_key = materialize(
+        d.groupBy("_set_hash").agg(
+            F.min("title").alias("_cls"),
+            F.min("shingles").alias("shingles"),
+            F.max("shingles").alias("_greatest"),
+        ),
+        os.path.join(work, "keys"),
+    )
+    clean = by_key.where(F.col("shingles") == F.col("_greatest"))
+    shared = by_key.where(F.col("shingles") != F.col("_greatest")).select("_set_hash")
+    shared_docs = d.join(shared, "_set_hash", "left_semi")
+    shared_classes = shared_docs.groupBy("_set_hash", "shingles").agg(F.min("title").alias("_cls"))
+    classes = materialize(
+        clean.select("_set_hash", "shingles", "_cls").unionByName(shared_classes), os.path.join(work, "classes")
+    )
+    members = materialize(
+        d.select("title", "_set_hash")
+        .join(clean.select("_set_hash", "_cls"), "_set_hash")
+        .select("_cls", "title")
+        .unionByName(shared_docs.join(shared_classes, ["_set_hash", "shingles"]).select("_cls", "title")),
+        os.path.join(work, "members"),
+    )
+    return classes, members
+
+
 def near_duplicate_pairs(
     docs: DataFrame,
     threshold: float = THRESHOLD,
@@ -103,14 +143,8 @@ def near_duplicate_pairs(
     work = work_dir or tables.new_output_dir(docs.sparkSession, "near_duplicates")
     d = docs.select("title", words("abstract").alias("_w")).where(F.size("_w") >= min_words)
     d = d.select("title", F.array_sort(shingles(F.col("_w"))).alias("shingles"))
-    d = materialize(d.withColumn("_set_hash", F.xxhash64("shingles")), os.path.join(work, "docs"))
-
-    classes = materialize(
-        d.groupBy("_set_hash", "shingles").agg(F.min("title").alias("_cls")), os.path.join(work, "classes")
-    )
-    members = materialize(
-        d.join(classes, ["_set_hash", "shingles"]).select("_cls", "title"), os.path.join(work, "members")
-    )
+    d = materialize(d.withColumn("_set_hash", set_key(F.col("shingles"))), os.path.join(work, "docs"))
+    classes, members = _classes(d, work)
 
     keyed = band_keys(classes, "_cls", "shingles", bands, rows)
     a = keyed.select(F.col("_cls").alias("_a"), "_band", "_bkey")
