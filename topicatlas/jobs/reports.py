@@ -50,6 +50,11 @@ def topic_growth_by_session(spark: SparkSession, root: str) -> DataFrame:
     return reports.topic_growth_by_session(workspace.growth_map_table(spark, root))
 
 
+def label_topic_purity(spark: SparkSession, root: str) -> DataFrame:
+    """Per cluster label: documents, topics, dominant topic and its share."""
+    return reports.label_topic_purity(workspace.growth_map_table(spark, root))
+
+
 def label_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: mapped titles, those with metadata, those with a usable label."""
     return reports.label_coverage(

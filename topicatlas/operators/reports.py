@@ -163,6 +163,32 @@ def topic_growth_by_session(growth_table: DataFrame, past: int = 2019, present:
     return per.withColumn("growth", F.col("present_count") - F.col("past_count"))
 
 
+def label_topic_purity(growth_table: DataFrame) -> DataFrame:
+    """Per cluster label: documents, distinct first-point topics (null one of
+    them), the topic holding most of its documents (ties to the smaller id,
+    null last) and that topic's share, to see how labels and topics agree.
+
+    One partial aggregate to (label, topic) counts, then a window over each
+    label's topics, which are few.
+    """
+    per = growth_table.groupBy("cluster_label", "topic_id").agg(F.count(F.lit(1)).alias("_n"))
+    label = Window.partitionBy("cluster_label")
+    ranked = per.withColumns(
+        {
+            "documents": F.sum("_n").over(label),
+            "topics": F.count(F.lit(1)).over(label),
+            "_rank": F.row_number().over(label.orderBy(F.col("_n").desc(), F.col("topic_id").asc_nulls_last())),
+        }
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        "cluster_label",
+        "documents",
+        "topics",
+        F.col("topic_id").alias("top_topic_id"),
+        (F.col("_n") / F.col("documents")).alias("top_share"),
+    )
+
+
 def label_coverage(points: DataFrame, metadata: DataFrame, labels: DataFrame) -> DataFrame:
     """Per first-point topic: titles, titles with metadata, titles with a usable first label."""
     first = keep_first(points.select("row_ord", "title", "topic_id"), "title", "row_ord", key_col="_tk")
