@@ -72,6 +72,12 @@ def map_tile_pyramid(spark: SparkSession, root: str) -> DataFrame:
     return reports.tile_pyramid(workspace.growth_map_view(spark, root))
 
 
+def view_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved view and zoom level, the occupied map tiles its viewport overlaps."""
+    tiles = reports.tile_pyramid(workspace.growth_map_view(spark, root))
+    return reports.view_tiles(tiles, _t(spark, root, tables.VIEW_REQUESTS))
+
+
 def duplicate_title_report(spark: SparkSession, root: str) -> DataFrame:
     """Titles occurring more than once in any document table."""
     parts = [

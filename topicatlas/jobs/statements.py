@@ -17,6 +17,7 @@ PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 # earlier one.
 SHARED = [
     ("growth_map", "plans/growth_map.sql"),
+    ("map_tile_pyramid", "jobs/map_tile_pyramid.sql"),
     ("topic_map", "plans/topic_map.sql"),
     ("first_per_title", "jobs/first_per_title.sql"),
     ("join_points_metadata_left", "jobs/join_points_metadata_left.sql"),

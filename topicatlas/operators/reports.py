@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicatlas.functions.scalars import (
@@ -189,6 +189,34 @@ def label_topic_purity(growth_table: DataFrame) -> DataFrame:
     )
 
 
+def view_tiles(tiles: DataFrame, views: DataFrame, world: float = 256.0) -> DataFrame:
+    """Per saved view and zoom level, the occupied tiles of `tiles` (from
+    `tile_pyramid`) that its viewport overlaps, for prefetching: every tile
+    for a view without a viewport, none for one with only some bounds.
+
+    A tile's index range is found as points are placed, clamped to the
+    grid, so every tile holding a point inside the viewport is listed.  The
+    pyramid has at most sum(4^z) rows whatever the data, so it is broadcast
+    and each view is tested against it where the view lies.
+    """
+    half = world / 2.0
+    t = F.broadcast(tiles.select("z", "tx", "ty", "documents"))
+    size = F.lit(world) / F.pow(F.lit(2.0), F.col("z"))
+    last = F.pow(F.lit(2.0), F.col("z")) - F.lit(1.0)
+
+    def index(c: str) -> Column:
+        return F.floor(F.least(F.greatest((F.col(c) + F.lit(half)) / size, F.lit(0.0)), last))
+
+    bounds = [F.col(c) for c in ("x_min", "x_max", "y_min", "y_max")]
+    no_box = bounds[0].isNull() & bounds[1].isNull() & bounds[2].isNull() & bounds[3].isNull()
+    has_box = bounds[0].isNotNull() & bounds[1].isNotNull() & bounds[2].isNotNull() & bounds[3].isNotNull()
+    overlaps = F.col("tx").between(index("x_min"), index("x_max")) & F.col("ty").between(
+        index("y_min"), index("y_max")
+    )
+    v = views.select("req_id", "x_min", "x_max", "y_min", "y_max")
+    return v.join(t, no_box | (has_box & overlaps), "inner").select("req_id", "z", "tx", "ty", "documents")
+
+
 def label_coverage(points: DataFrame, metadata: DataFrame, labels: DataFrame) -> DataFrame:
     """Per first-point topic: titles, titles with metadata, titles with a usable first label."""
     first = keep_first(points.select("row_ord", "title", "topic_id"), "title", "row_ord", key_col="_tk")
