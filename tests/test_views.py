@@ -65,3 +65,36 @@ def test_visible_pairs_match_brute_force(spark):
     got = [(r.req_id, r.title) for r in pairs]
     assert len(got) == len(set(got))
     assert set(got) == _brute()
+
+
+def _tile(v, z):
+    size = 256.0 / 2**z
+    return math.floor(min(max((v + 128.0) / size, 0.0), 2**z - 1))
+
+
+def test_view_tiles_match_brute_force(spark):
+    from topicatlas.operators import reports
+
+    # Made-up points, some beyond the tiled square, and the views above.
+    pts = [(f"p{i}", float(i * 7 % 300) - 150.0, float(i * 13 % 280) - 140.0, i % 5) for i in range(80)]
+    m = spark.createDataFrame([Row(title=t, x=x, y=y, growth=g) for t, x, y, g in pts], "title string, x double, y double, growth long")
+    v = spark.createDataFrame(
+        [Row(req_id=r, x_min=a, x_max=b, y_min=c, y_max=d) for r, _, a, b, c, d in VIEWS],
+        "req_id long, x_min double, x_max double, y_min double, y_max double",
+    )
+    got = {tuple(r) for r in reports.view_tiles(reports.tile_pyramid(m), v).collect()}
+    occupied = {}
+    for _, x, y, _ in pts:
+        for z in range(5):
+            key = (z, _tile(x, z), _tile(y, z))
+            occupied[key] = occupied.get(key, 0) + 1
+    want = set()
+    for req, _, x0, x1, y0, y1 in VIEWS:
+        bounds = (x0, x1, y0, y1)
+        for (z, tx, ty), n in occupied.items():
+            if all(b is None for b in bounds):
+                want.add((req, z, tx, ty, n))
+            elif all(b is not None for b in bounds):
+                if _tile(x0, z) <= tx <= _tile(x1, z) and _tile(y0, z) <= ty <= _tile(y1, z):
+                    want.add((req, z, tx, ty, n))
+    assert got == want
