@@ -59,33 +59,25 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[found].sum(), -50, 50)))
 
 
-def grade(toxic: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+def grade(toxic: np.ndarray, owner: np.ndarray, typical: np.ndarray) -> np.ndarray:
     """Severity of rated texts: 0 if not toxic, else 1 to 3.
 
     The ratings only say whether a text is toxic.  How severe it is goes by how
-    many distinct words it holds that are at least ten times as common among
-    toxic texts: up to 2, up to 4, or more.
+    many features it holds that are typical of toxic texts (at least ten times
+    as common there): up to 2, up to 4, or more.  `owner` and `typical` have an
+    item for each feature of each text.
     """
-    owner, bucket = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
-    share = [np.bincount(bucket[toxic[owner] == k], minlength=BUCKETS) / max(1, (toxic == k).sum()) for k in (0, 1)]
-    telling = (share[1] >= 0.02) & (share[1] >= 10 * share[0])
-    held = np.bincount(owner, telling[bucket], minlength=len(rows))
+    held = np.bincount(owner, typical, minlength=len(toxic))
     return np.where(toxic == 1, 1 + (held > 2) + (held > 4), 0)
 
 
-def fit(grades: np.ndarray, rows: list[np.ndarray], steps: int = 500, penalty: float = 5e-5) -> OrdinalModel:
-    """Maximum likelihood with an L2 penalty, by Adam over all rows.
+def fit(grades: np.ndarray, owner: np.ndarray, bucket: np.ndarray, steps: int = 500, penalty: float = 5e-5) -> OrdinalModel:
+    """Maximum likelihood with an L2 penalty, by Adam over all texts.
 
-    Only features that tell toxic from other texts get a weight: those whose
-    counts among the two differ by a chi-squared statistic of 20 or more.
+    Text `owner[i]` holds feature `bucket[i]`.
     """
-    owner, bucket = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
-    held, toxic = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket[grades[owner] > 0], minlength=BUCKETS)
-    share = (grades > 0).mean()
-    telling = (toxic - held * share) ** 2 >= 20 * np.maximum(held * share * (1 - share) * (1 - held / len(rows)), 1e-9)
-    telling &= held >= 5
-    owner = owner[telling[bucket]]
-    names, bucket = np.unique(bucket[telling[bucket]], return_inverse=True)
+    names, bucket = np.unique(bucket, return_inverse=True)
+    rows = grades
     reached = grades[:, None] >= np.arange(1, GRADES + 1)
     values = np.concatenate([np.zeros(len(names)), np.linspace(1, 3, GRADES)])
     first, second = np.zeros_like(values), np.zeros_like(values)
@@ -108,16 +100,36 @@ def fit_severity(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", te
     rated = ratings.select(F.col(id_col).alias("id"), (F.col(rating_col) > 0).cast("int").alias("toxic")).where("id is not null and toxic is not null")
     chosen = write_and_reread(rated.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(RATED_SAMPLE), "rated")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    sample = texts.mapInArrow(_rows, "toxic int, found array<int>").limit(RATED_SAMPLE).toArrow()
-    toxic = sample.column("toxic").to_numpy()
+    found = texts.mapInArrow(_rows, "toxic int, found array<int>").withColumn("row", F.monotonically_increasing_id())
+    sample = write_and_reread(found, "rated-features")
+    texts = sample.select("row", "toxic").orderBy("row").toPandas()
+    toxic = texts["toxic"].to_numpy()
     if len(np.unique(toxic)) < 2:
         return None
-    rows = [np.asarray(r.values, np.int32) for r in sample.column("found").combine_chunks()]
-    model = fit(grade(toxic, rows), rows)
-    model.cut = best_cut([model.at_least(r)[0] for r in rows], (toxic == 1).tolist())
+    held = sample.select("row", "toxic", F.explode("found").alias("bucket"))
+    telling = F.broadcast(_telling_features(held, len(toxic), int(toxic.sum())))
+    pairs = held.join(telling, "bucket").select("row", "bucket", F.col("typical").cast("int").alias("typical")).toPandas()
+    owner, bucket = np.searchsorted(texts["row"], pairs["row"]), pairs["bucket"].to_numpy()
+    model = fit(grade(toxic, owner, pairs["typical"].to_numpy()), owner, bucket)
+    scores = np.bincount(owner, model.weights[bucket], minlength=len(toxic))
+    model.cut = best_cut((1 / (1 + np.exp(np.clip(model.thresholds[0] - scores, -50, 50)))).tolist(), (toxic == 1).tolist())
     return model
 
 
+def _telling_features(held: DataFrame, n: int, n_toxic: int) -> DataFrame:
+    """Features whose counts among toxic and other texts differ by a chi-squared statistic of 20 or more.
+
+    At most 2^18 rows: bucket and typical (at least ten times as common among
+    toxic texts, and in 2% of them).
+    """
+    share = n_toxic / n
+    counts = held.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
+    chi = (F.col("t") - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share) * (1 - F.col("n") / (n + 1)))
+    toxic_share, other_share = F.col("t") / n_toxic, (F.col("n") - F.col("t")) / (n - n_toxic)
+    typical = (toxic_share >= 0.02) & (toxic_share >= 10 * other_share)
+    return counts.where((F.col("n") >= 5) & (chi >= 20)).select("bucket", typical.alias("typical"))
+
+
 def _severities(model: OrdinalModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
