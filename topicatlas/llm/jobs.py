@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicatlas.llm import importance_sampling, near_documents, pieces, severity, source_mix
+from topicatlas.llm import importance_sampling, katz, licences, near_documents, near_vectors, page_text, pieces, severity, source_mix, vector_search
 from topicatlas.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -44,3 +44,29 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible sampled piece segmentation of every document, decoded again as a check."""
     return pieces.encode_pieces(read_table(spark, root, "documents"), piece_model())
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of at least 0.93."""
+    return near_vectors.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_pages(read_table(spark, root, "pages"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a word-pair model."""
+    return katz.score_texts(read_table(spark, root, "documents"))
