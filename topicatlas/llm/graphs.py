@@ -78,6 +78,19 @@ class Graph:
         for i in range(0, len(names), 512):
             self.links[names[i : i + 512]] = self._choose(names[i : i + 512], near[i : i + 512])
 
+    def reach_all(self, width: int = 16) -> None:
+        """Link nodes that a search for their own vector misses from the nearest node it finds."""
+        for _ in range(4):
+            lost = 0
+            for start in range(0, self.size, 512):
+                nodes = np.arange(start, min(start + 512, self.size))
+                found, _ = self.search(self.vectors[nodes], width)
+                for i in np.flatnonzero((found != nodes[:, None]).all(axis=1)):
+                    self.links[found[i, lost % 4], -1 - lost % 5] = nodes[i]
+                    lost += 1
+            if not lost:
+                break
+
     def search(self, queries: np.ndarray, width: int, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Beam search: each query's `width` nearest nodes found and their inner products, nearest first; -1 fills up.
 

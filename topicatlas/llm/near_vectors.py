@@ -30,6 +30,7 @@ class Layers:
         while sizes[-1] > 64:
             sizes.append(sizes[-1] // 16)
         self.graphs = [Graph(vectors[:n]) for n in sizes]  # in random order, so any first part is a sample
+        self.graphs[0].reach_all()
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """From the top layer down, each layer's nearest nodes start the search of the next."""
