@@ -57,6 +57,14 @@ def ingest_cluster_labels_csv(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, ingest.CLUSTER_LABELS)
 
 
+def ingest_topic_counts_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed per-topic document counts from the raw counts export, uploaded in pieces."""
+    files = ingest.joined_pieces(tables.read_table(spark, root, tables.EXPORT_CHUNKS), ingest.TOPIC_COUNTS.kind)
+    typed = ingest_kind(spark, files, ingest.TOPIC_COUNTS, tables.new_output_dir(spark, "ingest_topic_counts"))
+    named = typed.join(files.select("file_id", "file_name"), "file_id")
+    return named.select("file_name", "record_no", "topic_id", "past_count", "present_count")
+
+
 def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw records whose cell count differs from the header's, written to a quarantine table."""
     return materialize(ingest.misfit_records(_files(spark, root)), tables.new_output_dir(spark, "csv_quarantine"))

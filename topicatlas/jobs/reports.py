@@ -109,7 +109,7 @@ def topic_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def abstract_length_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Abstract length summary per presentation year."""
-    return reports.abstract_lengths_by_year(maps.first_metadata(_t(spark, root, tables.METADATA)))
+    return reports.abstract_lengths_by_year(_t(spark, root, tables.METADATA))
 
 
 def orphan_points(spark: SparkSession, root: str) -> DataFrame:

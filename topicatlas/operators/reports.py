@@ -339,11 +339,13 @@ def topic_name_conflicts(names: DataFrame) -> DataFrame:
     )
 
 
-def abstract_lengths_by_year(first_meta: DataFrame, long_chars: int = 10_000) -> DataFrame:
-    """Per filled year: abstracts, min/max/mean length in code points, and how many exceed `long_chars`."""
-    m = first_meta.where(F.col("abstract").isNotNull()).select(
-        fill_int("years").alias("year"), code_points("abstract").alias("n")
-    )
+def abstract_lengths_by_year(metadata: DataFrame, long_chars: int = 10_000) -> DataFrame:
+    """Per filled year of each title's first row: abstracts, min/max/mean length in code points, and how many exceed `long_chars`.
+
+    Lengths are taken before the first rows are chosen, so no text is shuffled.
+    """
+    sizes = metadata.select("row_id", "title", nan_to_null("years").alias("years"), code_points("abstract").alias("n"))
+    m = keep_first(sizes, "title", "row_id").where(F.col("n").isNotNull()).select(fill_int("years").alias("year"), "n")
     return m.groupBy("year").agg(
         F.count(F.lit(1)).alias("documents"),
         F.min("n").alias("min_chars"),

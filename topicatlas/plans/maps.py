@@ -137,12 +137,15 @@ def first_points(points: DataFrame, key_col: str | None = None) -> DataFrame:
     return keep_first(p, "title", "row_ord", key_col=key_col)
 
 
-def first_metadata(metadata: DataFrame, key_col: str | None = None) -> DataFrame:
-    """The first metadata row (lowest row_id) of each title, NaN years as null."""
+def first_metadata(metadata: DataFrame, key_col: str | None = None, with_abstract: bool = True) -> DataFrame:
+    """The first metadata row (lowest row_id) of each title, NaN years as null.
+
+    Without abstracts, the long texts are neither read nor shuffled.
+    """
     m = metadata.select(
         "row_id",
         "title",
-        "abstract",
+        *(["abstract"] if with_abstract else []),
         nan_to_null("years").alias("years"),
         "session_title",
         "session_type",
@@ -168,7 +171,7 @@ def growth_rows(
     title depends only on its first point and the static tables.
     `first_pts` must carry the null-safe key column `_pk`.
     """
-    meta = first_metadata(metadata, key_col="_mk").select(
+    meta = first_metadata(metadata, key_col="_mk", with_abstract=False).select(
         "_mk", "years", "session_title", "session_type"
     )
     labels = first_labels(cluster_labels, key_col="_lk").select("_lk", "cluster_label")

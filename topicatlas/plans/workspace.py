@@ -8,7 +8,6 @@ application read that table instead of rebuilding it.
 
 from __future__ import annotations
 
-import os
 import threading
 from collections.abc import Callable
 
@@ -19,12 +18,25 @@ from topicatlas.plans import maps
 from topicatlas.sources.sinks import materialize
 
 _lock = threading.Lock()
-_written: dict[tuple[str, str, str], str] = {}
+_written: dict[tuple, str] = {}
+
+INPUTS = (tables.POINTS, tables.METADATA, tables.TOPIC_NAMES, tables.CLUSTER_LABELS, tables.TOPIC_COUNTS)
+
+
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Path, size and modification time of every file that the maps are built from."""
+    conf, found = spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in INPUTS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            found += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(sorted(found))
 
 
 def prepared(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table `name` for input folder `root`, built and written on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), name)
+    """The table `name` for input folder `root`, built and written on first use and again when an input changes."""
+    key = (spark.sparkContext.applicationId, input_state(spark, root), name)
     with _lock:
         path = _written.get(key)
         if path is None:

@@ -39,7 +39,8 @@ def scan_csv_records(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
 
 
 def scan_csv(spark: SparkSession, path: str, kind: str, glob: str = "*.csv") -> DataFrame:
-    """Typed table of one export kind ('metadata', 'points', 'topic_names', 'cluster_labels').
+    """Typed table of one export kind ('metadata', 'points', 'topic_names',
+    'cluster_labels', 'topic_counts').
 
     Headers are matched after normalization, missing-value tokens become
     null, numbers are parsed as decimal text, invalid UTF-8 bytes are

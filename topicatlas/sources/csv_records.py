@@ -67,7 +67,7 @@ CELL = r',((?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+)?+)'
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "nan", "NaN", "null", "None", "n/a", "<NA>")
 
 # Decimal text: optional sign, digits with an optional point, optional exponent.
-DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 LATIN1 = "ISO-8859-1"
 
@@ -432,6 +432,12 @@ def parse_double(c: Column) -> Column:
 
 
 def parse_long(c: Column) -> Column:
-    """Decimal text truncated toward zero to a long ('2019.0' gives 2019); else null."""
-    d = parse_double(c)
-    return F.when(F.abs(d) < F.lit(9.2e18), d.cast("long"))
+    """Decimal text truncated toward zero to a long ('2019.0' gives 2019); else null.
+
+    Exact over the whole range of a long: the text never passes through a
+    double.  Numbers beyond that range give null.
+    """
+    whole = F.regexp_extract(c, r"^[+-]?\d*", 0)
+    plain = F.when(whole.rlike(r"\d"), whole.try_cast("long")).otherwise(F.lit(0).cast("long"))
+    with_exponent = c.try_cast("decimal(38,18)").try_cast("long")
+    return F.when(c.rlike(DECIMAL), F.when(c.rlike("[eE]"), with_exponent).otherwise(plain))

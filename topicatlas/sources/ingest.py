@@ -81,7 +81,28 @@ CLUSTER_LABELS = ExportKind(
     ),
 )
 
-KINDS = {k.kind: k for k in (METADATA, POINTS, TOPIC_NAMES, CLUSTER_LABELS)}
+TOPIC_COUNTS = ExportKind(
+    "topic_counts",
+    (
+        Field("topic_id", "topic(postforced)", "long"),
+        Field("past_count", "pastcount(2019)", "long"),
+        Field("present_count", "presentcount(2023)", "long"),
+    ),
+)
+
+KINDS = {k.kind: k for k in (METADATA, POINTS, TOPIC_NAMES, CLUSTER_LABELS, TOPIC_COUNTS)}
+
+
+def joined_pieces(chunks: DataFrame, kind: str) -> DataFrame:
+    """Files of one kind put together from their uploaded pieces: file_id, kind, file_name, body.
+
+    `file_id` is the lowest chunk_id.  Each file becomes one cell, so this is
+    for exports of bounded size, such as the per-topic counts.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("chunk_id", "body")))
+    body = F.aggregate(pieces, F.lit(b""), lambda whole, piece: F.concat(whole, piece["body"]))
+    files = chunks.where(F.col("kind") == kind).groupBy("kind", "file_name").agg(F.min("chunk_id").alias("file_id"), body.alias("body"))
+    return files.select("file_id", "kind", "file_name", "body")
 
 
 def _typed(c: Column, kind: str) -> Column:

@@ -19,6 +19,7 @@ CLUSTER_LABELS = "cluster_labels"
 TOPIC_COUNTS = "topic_counts"
 VIEW_REQUESTS = "view_requests"
 SOURCE_FILES = "source_files"
+EXPORT_CHUNKS = "export_chunks"
 
 
 def table_path(root: str, name: str) -> str:
