@@ -78,7 +78,7 @@ class Graph:
         for i in range(0, len(names), 512):
             self.links[names[i : i + 512]] = self._choose(names[i : i + 512], near[i : i + 512])
 
-    def reach_all(self, width: int = 16) -> None:
+    def reach_all(self, width: int) -> None:
         """Link nodes that a search for their own vector misses from the nearest node it finds."""
         for _ in range(4):
             lost = 0

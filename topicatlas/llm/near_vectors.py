@@ -15,9 +15,9 @@ from topicatlas.llm.storage import write_and_reread
 
 COSINE = 0.93
 SHARD_VECTORS = 4096
-FIRST_BEAM = 64
+FIRST_BEAM = 96
 WIDEST_BEAM = 512  # queries with more links in a shard are compared with all of it
-AUDITED = 8  # queries of each block of 256 that are compared with the whole shard
+AUDITED = 32  # queries of each block of 256 that are compared with the whole shard
 AUDIT_RECALL = 1.0
 
 
@@ -30,7 +30,7 @@ class Layers:
         while sizes[-1] > 64:
             sizes.append(sizes[-1] // 16)
         self.graphs = [Graph(vectors[:n]) for n in sizes]  # in random order, so any first part is a sample
-        self.graphs[0].reach_all()
+        self.graphs[0].reach_all(8)
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """From the top layer down, each layer's nearest nodes start the search of the next."""

@@ -35,6 +35,7 @@ def _search(k: int, longest: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
             if graph is None:
                 ids, vectors = [i for part, _ in members for i in part], np.concatenate([v for _, v in members])
                 graph = Graph(_raised(vectors, longest))
+                graph.reach_all(16)
             for start in range(0, rows.num_rows, 256):
                 part = rows.slice(start, 256)
                 queries = matrix(part.column("vector"))
