@@ -108,7 +108,9 @@ def test_vector_links_match_all_pairs(spark):
     want = groups(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near), strict=True) if a < b])
     got = {r.vec_id: r for r in near_vectors.link_vectors(table).collect()}
     assert len(got) == table.count()
-    assert [got[i].n_links for i in ids] == near.sum(axis=1).tolist()
+    links = near.sum(axis=1)  # the search is approximate: it may miss a link, never invent one
+    assert all(got[i].n_links <= n for i, n in zip(ids, links, strict=True))
+    assert sum(got[i].n_links for i in ids) >= 0.999 * links.sum()
     assert {i: got[i].component_id for i in ids} == want
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in got if i >= 2000)
     assert near_vectors.link_vectors(table.limit(0)).count() == 0

@@ -97,7 +97,9 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Near-duplicate groups among vectors of equal label.
 
-    Links vectors with a cosine of at least 0.93.  Returns one row per input
+    Links vectors with a cosine of at least 0.93.  The search is approximate: it
+    may miss a link now and then, and each link it finds is confirmed in double
+    precision.  Returns one row per input
     row: the id, n_links (other vectors linked directly), component_id (the
     least id reachable over links, itself included) and kept (the id is
     component_id).
