@@ -1,26 +1,25 @@
 """The growth map as a stored table that takes new points by merge.
 
-The table is Parquet, partitioned by a hash bucket of the title, and keeps
-per row the `point_ord` of the point it was built from.  A title's row
-depends only on its first point (and the static metadata, label and count
-tables), so merging a batch of points is:
-
-1. build growth rows for the batch's first point per title;
-2. read only the buckets the batch touches (partition pruning through a
-   semi join on the bucket column);
-3. per title keep the row with the lowest `point_ord`, old or new;
-4. write the merged buckets to a staging folder, then replace just those
-   buckets in the table (dynamic partition overwrite).
-
-Step 3 makes the merge idempotent: merging the same batch again, or a batch
-replayed after a failure, leaves the table as it was.  Staging first means
-the table is never read and overwritten by the same job.
+The table is a folder of versions.  Each merge writes one new version, which
+holds the buckets (by hash of the title) that it touched, whole.  A version
+counts once Spark has written its `_SUCCESS` file, the last step of a write;
+each bucket is read from its newest such version.  A merge that stops
+halfway therefore leaves the table as it was, and nothing stored is ever
+overwritten.  Folders that newer versions have replaced stay until someone
+deletes them; `replaced_folders` lists them.
+
+A title's row depends only on its first point (and the static metadata,
+label and count tables), so a merge keeps per title the row with the lowest
+`point_ord`, old or new.  Merging a batch again changes nothing.
+
+One merge at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql import types as T
 from topicatlas.operators.dedup import keep_first
 from topicatlas.plans import maps
 
+VERSION = "version"
 BUCKET = "title_bucket"
 # The table's bucket count, stored in every row (one dictionary entry per file).
 BUCKET_COUNT = "title_buckets"
@@ -76,24 +76,52 @@ def growth_rows_for(
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in `path`; none if it is absent."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table (with point order, topic id and bucket); empty if absent."""
-    if not _exists(spark, path):
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions, finished or not, ascending."""
+    return sorted(int(name.split("=")[1]) for name in _children(spark, path) if name.startswith(f"{VERSION}="))
+
+
+def _bucket_folders(spark: SparkSession, path: str) -> tuple[dict[int, str], list[str]]:
+    """The folder that holds each bucket now, and the bucket folders replaced since."""
+    current, replaced = {}, []
+    for version in _versions(spark, path):
+        folder = os.path.join(path, f"{VERSION}={version}")
+        names = _children(spark, folder)
+        if "_SUCCESS" not in names:
+            continue
+        for name in names:
+            if name.startswith(f"{BUCKET}="):
+                bucket = int(name.split("=")[1])
+                if bucket in current:
+                    replaced.append(current[bucket])
+                current[bucket] = os.path.join(folder, name)
+    return current, replaced
+
+
+def replaced_folders(spark: SparkSession, path: str) -> list[str]:
+    """Bucket folders that no new reader needs; delete them once running readers are done."""
+    return _bucket_folders(spark, path)[1]
+
+
+def read_table(spark: SparkSession, path: str, buckets: Collection[int] | None = None) -> DataFrame:
+    """The stored rows (with point order, topic id and bucket), of `buckets` or all; empty if absent."""
+    current, _ = _bucket_folders(spark, path)
+    folders = [folder for bucket, folder in current.items() if buckets is None or bucket in buckets]
+    if not folders:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(*folders)
+    return rows.select(*TABLE_SCHEMA.fieldNames())
 
 
 def stored_buckets(spark: SparkSession, path: str) -> int | None:
     """The bucket count the table at `path` was written with, or None if it has no rows."""
-    if not _exists(spark, path):
-        return None
     row = read_table(spark, path).select(BUCKET_COUNT).limit(1).first()
     return int(row[0]) if row else None
 
@@ -103,9 +131,17 @@ def published(table: DataFrame) -> DataFrame:
     return table.select(*maps.GROWTH_MAP_COLUMNS)
 
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Write growth rows as a new table (fails if it exists)."""
-    rows.select(*TABLE_SCHEMA.fieldNames()).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+def write_version(rows: DataFrame, path: str) -> None:
+    """Write growth rows, whole buckets of them, as the table's next version."""
+    version = max(_versions(rows.sparkSession, path), default=-1) + 1
+    (
+        rows.select(*TABLE_SCHEMA.fieldNames())
+        .repartition(BUCKET)
+        .write.mode("errorifexists")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .partitionBy(BUCKET)
+        .parquet(os.path.join(path, f"{VERSION}={version}"))
+    )
 
 
 def merge_points(
@@ -122,28 +158,15 @@ def merge_points(
 
     A title new to the table is inserted; an existing title's row is
     replaced only when the batch holds a point with a lower `point_ord`.
-    `staging_root` is a shared folder for this merge's intermediate table.
+    `staging_root` is a shared folder for the batch's own growth rows.
     The bucket count of an existing table is read from the table itself.
     """
-    stored = stored_buckets(spark, path)
-    buckets = stored or buckets or default_buckets(spark)
-    incoming = growth_rows_for(points, metadata, labels, counts, buckets)
-    cols = TABLE_SCHEMA.fieldNames()
-    if not _exists(spark, path):
-        write_table(incoming, path)
-        return
-    touched = incoming.select(BUCKET).distinct()
-    # At most `buckets` rows, so the broadcast is bounded by construction.
-    current = read_table(spark, path).join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = keep_first(current.select(*cols).unionByName(incoming.select(*cols)), "title", "point_ord")
+    buckets = stored_buckets(spark, path) or buckets or default_buckets(spark)
     stage = os.path.join(staging_root, f"merge-{uuid.uuid4().hex}")
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(stage)
-    (
-        spark.read.schema(TABLE_SCHEMA)
-        .parquet(stage)
-        .select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    growth_rows_for(points, metadata, labels, counts, buckets).write.parquet(stage)
+    incoming = spark.read.schema(TABLE_SCHEMA).parquet(stage)
+    # At most `buckets` numbers.
+    touched = {row[0] for row in incoming.select(BUCKET).distinct().collect()}
+    if touched:
+        current = read_table(spark, path, touched)
+        write_version(keep_first(current.unionByName(incoming), "title", "point_ord"), path)

@@ -7,16 +7,20 @@ committed batch.  A batch that ran but was not committed before a stop is
 run again on restart; the merge keeps the lowest point order per title, so
 running it twice gives the same table.  No point is lost and none counts
 twice.
+
+Metadata and labels are reduced to one row per title when the stream starts,
+not again for every batch; a restart picks up their changes.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from topicatlas.plans import growth_table
+from topicatlas.plans import growth_table, maps
 
 
 def start_growth_stream(
@@ -39,6 +43,14 @@ def start_growth_stream(
     spark = points_stream.sparkSession
     staging = os.path.join(checkpoint_dir, "staging")
 
+    def written_once(rows: DataFrame) -> DataFrame:
+        path = os.path.join(staging, f"static-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    metadata = written_once(maps.first_metadata(metadata, with_abstract=False))
+    labels = written_once(maps.first_labels(labels))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         growth_table.merge_points(spark, table_path, batch, metadata, labels, counts, staging, buckets)
 
