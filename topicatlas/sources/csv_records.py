@@ -118,6 +118,8 @@ OPEN_AT_END = f'^(?:{_CELL_IN_TEXT},)*+"(?:[^"]++|"")*+\\z'
 # records start.  A block is one window partition, so it bounds the rows any
 # one task sorts, however large the file.
 BLOCK_LINES = 1 << 16
+# Successive chunk_ids whose line breaks are summed together.
+PIECE_RUN = 4096
 
 
 def _utf8_line(raw: Column, first: Column) -> Column:
@@ -188,6 +190,51 @@ def physical_lines(source_files: DataFrame, kinds: Sequence[str] | None = None,
     return lines.repartition("file_id", "_block")
 
 
+def piece_lines(pieces: DataFrame, kinds: Sequence[str] | None = None, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """`physical_lines` of files that lie in pieces, without putting a file together.
+
+    Pieces (chunk_id, kind, file_name, body) of equal kind and name, in order
+    of chunk_id, are one file; its `file_id` is the lowest chunk_id.  Each
+    piece is split by itself, and only lines that a cut divides are joined.
+    Line numbers come from the line breaks in earlier pieces, summed within
+    runs of pieces and then over the runs.  `_hdr` is null: the header is the
+    record numbered 0.
+    """
+    if kinds is not None:
+        pieces = pieces.where(F.col("kind").isin(list(kinds)))
+    parts = F.split(F.decode("body", LATIN1), "\n", -1)
+    file, run = ["kind", "file_name"], F.floor(F.col("chunk_id") / F.lit(PIECE_RUN)).alias("_run")
+    breaks = pieces.select(*file, run, "chunk_id", (F.size(parts) - 1).cast("long").alias("_n"))
+    in_file, in_run = Window.partitionBy(*file), Window.partitionBy(*file, "_run").orderBy("chunk_id")
+    runs = breaks.groupBy(*file, "_run").agg(F.sum("_n").alias("_sum"), F.min("chunk_id").alias("_least"))
+    runs = runs.select(
+        *file,
+        "_run",
+        F.min("_least").over(in_file).alias("file_id"),
+        F.sum("_sum").over(in_file).alias("_last_line"),
+        (F.sum("_sum").over(in_file.orderBy("_run")) - F.col("_sum")).alias("_run_start"),
+    )
+    starts = breaks.withColumn("_start", F.sum("_n").over(in_run) - F.col("_n")).join(runs, [*file, "_run"])
+    starts = starts.select("chunk_id", "file_id", "_n", "_last_line", (F.col("_start") + F.col("_run_start")).alias("_start"))
+    found = pieces.select("chunk_id", "kind", parts.alias("_parts")).join(starts, "chunk_id")
+    found = found.select("chunk_id", "file_id", "kind", "_n", "_start", "_last_line", F.posexplode("_parts").alias("_pos", "raw"))
+    found = found.withColumn("line_no", F.col("_start") + F.col("_pos"))
+    at_cut = (F.col("_pos") == 0) | (F.col("_pos") == F.col("_n"))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_id", "raw")))
+    keys = ["file_id", "kind", "line_no", "_last_line"]
+    joined = found.where(at_cut).groupBy(*keys).agg(F.array_join(in_order["raw"], "").alias("raw"))
+    lines = found.where(~at_cut).select(*keys, "raw").unionByName(joined)
+    return lines.select(
+        "file_id",
+        "kind",
+        "line_no",
+        (F.col("line_no") == F.col("_last_line")).alias("last"),
+        "raw",
+        F.floor(F.col("line_no") / F.lit(block_lines)).cast("long").alias("_block"),
+        F.lit(None).cast("array<string>").alias("_hdr"),
+    ).repartition("file_id", "_block")
+
+
 def _line_states(lines: DataFrame) -> DataFrame:
     """Per line, the quote state at its start as far as its own block tells.
 
@@ -314,9 +361,12 @@ def records(
     outside quotes is a record by itself and never leaves its partition;
     only lines of records that span lines are grouped, by their record's
     first line, so a group holds one record.
+
+    Files may also lie in pieces (see `piece_lines`); `header` is then null.
     """
     work = work_dir or tables.new_output_dir(source_files.sparkSession, "csv_lines")
-    states = materialize(_line_states(physical_lines(source_files, kinds, block_lines)), work)
+    lines = piece_lines if "chunk_id" in source_files.columns else physical_lines
+    states = materialize(_line_states(lines(source_files, kinds, block_lines)), work)
     blocks = _block_starts(states)
     keys = ["file_id", "_block"]
     return _cut_records(states.join(blocks, keys), states.where(F.col("_alone") == F.lit(False)).join(blocks, keys))
@@ -381,7 +431,11 @@ def parsed_records(
     Columns: file_id, kind, record_no (1-based position after the header),
     cells (unquoted text), n_cells, header (normalized names), n_header.
     """
-    recs = records(source_files, kinds, block_lines, work_dir).where(F.col("record_no") >= 1)
+    found = records(source_files, kinds, block_lines, work_dir)
+    recs = found.where(F.col("record_no") >= 1)
+    if "chunk_id" in source_files.columns:
+        names = F.transform(split_cells("record"), normalize_header_name).alias("header")
+        recs = recs.drop("header").join(found.where(F.col("record_no") == 0).select("file_id", names), "file_id")
     return recs.select(
         "file_id",
         "kind",
