@@ -37,7 +37,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="topicatlas-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topicatlas-tests-"))
     yield session
     session.stop()
 

@@ -30,7 +30,7 @@ def _tables(spark, root):
 def test_batches_in_any_order_give_the_growth_map(spark, folder):
     root = os.path.join(data_root(), folder)
     points, meta, labels, counts = _tables(spark, root)
-    work = tempfile.mkdtemp(prefix="merge-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="merge-", dir=spark.conf.get("spark.checkpoint.dir", None))
     path = os.path.join(work, "table")
     # Three batches by a hash of row_ord, merged newest-hash first, the last one twice.
     batches = [points.where(F.pmod(F.xxhash64("row_ord"), F.lit(3)) == i) for i in (2, 0, 1, 1)]
@@ -44,7 +44,7 @@ def test_batches_in_any_order_give_the_growth_map(spark, folder):
 def test_repeat_merge_changes_nothing(spark):
     root = os.path.join(data_root(), "odd")
     points, meta, labels, counts = _tables(spark, root)
-    work = tempfile.mkdtemp(prefix="merge-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="merge-", dir=spark.conf.get("spark.checkpoint.dir", None))
     path = os.path.join(work, "table")
     staging = os.path.join(work, "staging")
     growth_table.merge_points(spark, path, points, meta, labels, counts, staging, buckets=4)
@@ -59,7 +59,7 @@ def test_repeat_merge_changes_nothing(spark):
 def test_a_merge_that_stops_loses_nothing(spark, monkeypatch, stop):
     root = os.path.join(data_root(), "odd")
     points, *static = _tables(spark, root)
-    work = tempfile.mkdtemp(prefix="merge-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="merge-", dir=spark.conf.get("spark.checkpoint.dir", None))
     path, staging = os.path.join(work, "table"), os.path.join(work, "staging")
     early = F.pmod(F.xxhash64("row_ord"), F.lit(2)) == 0
     growth_table.merge_points(spark, path, points.where(early), *static, staging, buckets=4)
@@ -91,7 +91,7 @@ def test_a_merge_that_stops_loses_nothing(spark, monkeypatch, stop):
 def test_points_stream_into_the_growth_map(spark):
     root = os.path.join(data_root(), "sf0.001")
     points, *static = _tables(spark, root)
-    work = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir", None))
     arrivals, path = os.path.join(work, "arrivals"), os.path.join(work, "table")
     for part in range(2):
         # The stream stops after the first part and is started again for the second.

@@ -38,7 +38,7 @@ def _brute(rows, k):
 
 def _run(spark, rows, k):
     df = spark.createDataFrame(rows, "title string, x double, y double")
-    work = tempfile.mkdtemp(prefix="nn-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="nn-", dir=spark.conf.get("spark.checkpoint.dir", None))
     got = neighbors.nearest_neighbors(df, k, os.path.join(work, "run"))
     return {(r.title, r.rank, r.neighbor, round(r.distance, 9)) for r in got.collect()}
 
@@ -67,7 +67,7 @@ def test_points_on_a_line(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_growth_map_neighbors_match_sql(spark, folder):
     root = os.path.join(data_root(), folder)
-    work = tempfile.mkdtemp(prefix="nn-", dir=spark.conf.get("spark.checkpoint.dir"))
+    work = tempfile.mkdtemp(prefix="nn-", dir=spark.conf.get("spark.checkpoint.dir", None))
     got = neighbors.nearest_neighbors(workspace.growth_map_view(spark, root), 5, os.path.join(work, "run"))
     sql = "WITH growth_map AS (" + _sql("plans/growth_map.sql") + ")\n" + _sql("operators/nearest_neighbors.sql")
     assert_same_rows(got, root, sql)
