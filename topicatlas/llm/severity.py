@@ -102,14 +102,14 @@ def fit_severity(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     found = texts.mapInArrow(_rows, "toxic int, found array<int>").withColumn("row", F.monotonically_increasing_id())
     sample = write_and_reread(found, "rated-features")
-    texts = sample.select("row", "toxic").orderBy("row").toPandas()
+    texts = sample.select("row", "toxic").orderBy("row").toArrow()
     toxic = texts["toxic"].to_numpy()
     if len(np.unique(toxic)) < 2:
         return None
     held = sample.select("row", "toxic", F.explode("found").alias("bucket"))
     telling = F.broadcast(_telling_features(held, len(toxic), int(toxic.sum())))
-    pairs = held.join(telling, "bucket").select("row", "bucket", F.col("typical").cast("int").alias("typical")).toPandas()
-    owner, bucket = np.searchsorted(texts["row"], pairs["row"]), pairs["bucket"].to_numpy()
+    pairs = held.join(telling, "bucket").select("row", "bucket", F.col("typical").cast("int").alias("typical")).toArrow()
+    owner, bucket = np.searchsorted(texts["row"].to_numpy(), pairs["row"].to_numpy()), pairs["bucket"].to_numpy()
     model = fit(grade(toxic, owner, pairs["typical"].to_numpy()), owner, bucket)
     scores = np.bincount(owner, model.weights[bucket], minlength=len(toxic))
     model.cut = best_cut((1 / (1 + np.exp(np.clip(model.thresholds[0] - scores, -50, 50)))).tolist(), (toxic == 1).tolist())
