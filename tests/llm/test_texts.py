@@ -29,6 +29,18 @@ def test_article_without_what_surrounds_it():
     assert page_text.main_text(page_text.lines_of(page), []) == "Title\n\nOne two three four\n\nCafé 1 < 2"
 
 
+def test_names_that_only_mention_another_purpose_hide_nothing():
+    text = lambda page: page_text.main_text(page_text.lines_of(page), [])
+    story = "<h1>Title</h1><p>First part of the story.<p>Second part of the story."
+    want = "Title\n\nFirst part of the story.\n\nSecond part of the story."
+    assert text(f'<nav>Menu</nav><article class="post category-search">{story}</article>') == want
+    assert text(f'<nav>Menu</nav><div class="content with-sidebar">{story}<div class="sidebar">More</div></div>') == want
+    assert text(f'<form action="/"><div class="ad-banner">Buy</div><div>{story}</div><input></form>') == want
+    assert text(f'<div class="widget">{story}</div><footer>Imprint</footer>') == want
+    comments = "<p>A long comment on the story, longer than the story." * 9
+    assert text(f'<article>{story}</article><div id="comments">{comments}</div>') == want
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     lines = lambda n: [page_text.Line(rng.choice("abcd"), False) for _ in range(n)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,74 +31,111 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
 LEFT_OPEN = frozenset(["p", "li"])  # their end tag is often left out
 ARTICLE = frozenset(["article", "main"])
-#: Words in class, id or role that mark an element as something beside the article.
-PURPOSE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b",
-    re.IGNORECASE,
+#: Class names, ids and roles that mark an element as something beside the article; each part of a name must say so.
+_OTHER = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter"
+    r"|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+PURPOSE = re.compile(rf"{_OTHER}(?:[-_]+{_OTHER})*", re.IGNORECASE)
+COMMENTS = re.compile(r"comments?|disqus|replies", re.IGNORECASE)
+NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
 class Line(NamedTuple):
     text: str
     in_article: bool
+    asides: tuple[int, ...] = ()  # elements around it that state another purpose; below 0 for readers' comments
+
+
+def _purpose(attributes: str) -> int:
+    """1 for something beside the article, -1 for readers' comments, otherwise 0."""
+    names = [name for found in NAMES.finditer(attributes) for name in (found[1] or found[2] or found[3] or "").split() if PURPOSE.fullmatch(name)]
+    return 0 if not names else -1 if any(COMMENTS.fullmatch(name) for name in names) else 1
 
 
 def lines_of(page: str | None) -> list[Line]:
-    """A page's text blocks in order, without elements that state another purpose."""
+    """A page's text blocks in order, each with the elements around it that state another purpose.
+
+    An article and what encloses it are never such elements.
+    """
     out: list[Line] = []
-    held: list[str] = []
-    open_tags: list[tuple[str, bool]] = []  # name, whether it hides its content
-    hidden = article = at = 0
+    held: list[tuple[str, tuple[int, ...]]] = []
+    open_tags: list[tuple[str, int, int]] = []  # name, its number as an aside, and that number once an article began inside
+    asides: tuple[int, ...] = ()
+    around: set[int] = set()
+    article = at = 0
 
     def close() -> None:
-        if held:
-            text = " ".join(html.unescape("".join(held)).split())
+        for inside in dict.fromkeys(x for _, x in held):
+            text = " ".join(html.unescape("".join(part for part, x in held if x == inside)).split())
             if text:
-                out.append(Line(text, article > 0))
-            held.clear()
+                out.append(Line(text, article > 0, inside))
+        held.clear()
 
     page = page or ""
     for tag in MARKUP.finditer(page):
-        if not hidden:
-            held.append(page[at : tag.start()])
+        if tag.start() > at:
+            held.append((page[at : tag.start()], asides))
         at = tag.end()
         name = (tag[3] or tag[6] or "").lower()
         if not name:
             continue
         ends, attributes = tag[2] or tag[5], tag[4] or tag[7] or ""
         if name == "br":
-            held.append(" ")
+            held.append((" ", asides))
         if name not in INLINE:
             close()
-        if name in VOID or name in INLINE and not PURPOSE.search(attributes) and not ends:
+        purpose = 0 if ends or not attributes or name in ARTICLE or name in ("html", "body") else _purpose(attributes)
+        if name in VOID or name in INLINE and not purpose and not ends:
             continue
         if ends:
-            names = [n for n, _ in open_tags]
-            if name in names:
+            if any(name == x[0] for x in open_tags):
                 while open_tags:
-                    closed, hides = open_tags.pop()
-                    hidden -= hides
+                    closed, _, holds_article = open_tags.pop()
                     article -= closed in ARTICLE
                     if closed == name:
+                        around.add(holds_article)
                         break
+                asides = tuple(x[1] for x in open_tags if x[1])
             continue
-        if name in ARTICLE and not article:  # an element left open before it ends here
-            open_tags.clear()
-            hidden = 0
+        if name in ARTICLE and not article:
+            open_tags = [(x, 0, aside or holds_article) for x, aside, holds_article in open_tags]
+            asides = ()
         if attributes.endswith("/"):
             continue
         if name in LEFT_OPEN and open_tags and open_tags[-1][0] in LEFT_OPEN:
-            hidden -= open_tags.pop()[1]
-        hides = name in ASIDE and not (name == "header" and article) or bool(PURPOSE.search(attributes)) and name not in ("html", "body")
-        if hides or name not in LEFT_OPEN:
-            open_tags.append((name, hides))
-            hidden += hides
+            open_tags.pop()
+            asides = tuple(x[1] for x in open_tags if x[1])
+        if not purpose and name in ASIDE and not (name == "header" and article):
+            purpose = 1
+        if purpose or name not in LEFT_OPEN:
+            open_tags.append((name, purpose * at, 0))
+            asides += (purpose * at,) if purpose else ()
             article += name in ARTICLE
-    if not hidden:
-        held.append(page[at:])
+    held.append((page[at:], asides))
     close()
-    return out
+    return [line._replace(asides=tuple(x for x in line.asides if x not in around)) if line.asides else line for line in out]
+
+
+def without_asides(lines: list[Line]) -> list[Line]:
+    """The lines outside elements that state another purpose.
+
+    An element that holds most of the text is the page's content whatever it
+    is called, unless an article beside it has as many lines or it holds the
+    comments on one.
+    """
+    size, count, in_article = Counter(), Counter(), Counter()
+    for line in lines:
+        for x in (0, *line.asides):
+            size[x] += len(line.text)
+            count[x] += 1
+            in_article[x] += line.in_article
+    content = set()
+    for x in size:
+        beside = in_article[0] - in_article[x]
+        if 2 * size[x] > size[0] and (not beside or x > 0 and count[x] > beside):
+            content.add(x)
+    return [line for line in lines if content.issuperset(line.asides)]
 
 
 def shared_lines(page: list[Line], other: list[Line]) -> set[int]:
@@ -122,13 +159,14 @@ def shared_lines(page: list[Line], other: list[Line]) -> set[int]:
 
 def main_text(page: list[Line], neighbours: list[list[Line]]) -> str:
     """The lines of the article, or without such markup all lines that no neighbour shares."""
-    if any(line.in_article for line in page):
-        return "\n\n".join(line.text for line in page if line.in_article)
+    seen = without_asides(page)
+    if any(line.in_article for line in seen):
+        return "\n\n".join(line.text for line in seen if line.in_article)
     drop: set[int] = set()
     for other in neighbours:
         if [x.text for x in other] != [x.text for x in page]:  # a copy shows nothing of the template
             drop |= shared_lines(page, other)
-    return "\n\n".join(line.text for i, line in enumerate(page) if i not in drop)
+    return "\n\n".join(line.text for line in without_asides([line for i, line in enumerate(page) if i not in drop]))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
