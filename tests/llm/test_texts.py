@@ -41,6 +41,21 @@ def test_names_that_only_mention_another_purpose_hide_nothing():
     assert text(f'<article>{story}</article><div id="comments">{comments}</div>') == want
 
 
+def test_neighbours_decide_on_pages_with_article_markup(spark):
+    def page(i):
+        if i % 2:  # the story stands beside the teaser of another one
+            return f"<div>Top news</div><div>Story {i} begins here.</div><div>It goes on for long, {i}.</div><article>Teaser {i}</article>"
+        return f"<div>Top news</div><main><p>Subscribe now!<p>Story {i} begins here.<p>It goes on for long, {i}.<p>We sell cars.</main>"
+
+    rows = [(i, f"http://{'ab'[i % 2]}.example/{i:03}", page(i)) for i in range(40)]
+    rows += [(100 + i, f"http://copies.example/{i}", f"<main><p>The same long story on every page.<p>{i}</main>") for i in range(5)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in found.collect()}
+    story = lambda i: f"Story {i} begins here.\n\nIt goes on for long, {i}."
+    assert all(got[i] == story(i) + f"\n\nTeaser {i}" * (i % 2) for i in range(40))
+    assert all(got[100 + i] == f"The same long story on every page.\n\n{i}" for i in range(5))
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     lines = lambda n: [page_text.Line(rng.choice("abcd"), False) for _ in range(n)]

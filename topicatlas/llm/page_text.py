@@ -1,8 +1,9 @@
 """Main text of web pages, by differencing neighbouring pages of a site.
 
 Pages near each other in a site's URL order share its template.  Lines that
-two neighbours have in common, in the same order, are the template's and go;
-markup that names its own purpose (menus, forms, adverts) goes as well.
+neighbours have in common, in the same order, are the template's and go.  Among
+the rest, markup that names its purpose is a hint: menus, forms and adverts go,
+and an article that holds most of the text is all that stays.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("nav header footer aside form button select dialog menu".split())
 LEFT_OPEN = frozenset(["p", "li"])  # their end tag is often left out
 ARTICLE = frozenset(["article", "main"])
+BESIDE = 2  # neighbours on each side
+NEAR_COPY = 0.8  # share of an article's text from which another page holds the same article
 #: Class names, ids and roles that mark an element as something beside the article; each part of a name must say so.
 _OTHER = (
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter"
@@ -158,25 +161,46 @@ def shared_lines(page: list[Line], other: list[Line]) -> set[int]:
 
 
 def main_text(page: list[Line], neighbours: list[list[Line]]) -> str:
-    """The lines of the article, or without such markup all lines that no neighbour shares."""
-    seen = without_asides(page)
-    if any(line.in_article for line in seen):
-        return "\n\n".join(line.text for line in seen if line.in_article)
-    drop: set[int] = set()
+    """The lines that few neighbours share, of the article alone if it holds most of them.
+
+    A line goes if at least half of the neighbours share it, and one inside an
+    article if more than half and at least two do, since articles quote each
+    other.  Copies show nothing of the template, nor do near copies of an article.
+    """
+    texts = [line.text for line in page]
+    length = sum(len(line.text) for line in page if line.in_article)
+    shared, others = Counter(), [0, 0]  # other pages to judge lines outside and inside articles by
     for other in neighbours:
-        if [x.text for x in other] != [x.text for x in page]:  # a copy shows nothing of the template
-            drop |= shared_lines(page, other)
-    return "\n\n".join(line.text for line in without_asides([line for i, line in enumerate(page) if i not in drop]))
+        if [x.text for x in other] == texts:
+            continue
+        found = shared_lines(page, other)
+        near_copy = sum(len(texts[i]) for i in found if page[i].in_article) > NEAR_COPY * length
+        shared.update(i for i in found if not (near_copy and page[i].in_article))
+        others[0] += 1
+        others[1] += not near_copy
+    enough = max(1, (others[0] + 1) // 2), max(2, others[1] // 2 + 1)
+    own = without_asides([line for i, line in enumerate(page) if shared[i] < enough[line.in_article]])
+    article = [line for line in own if line.in_article]
+    if 2 * sum(len(line.text) for line in article) > sum(len(line.text) for line in own):
+        own = article
+    return "\n\n".join(line.text for line in own)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come in site and URL order; each page is compared with the ones beside it."""
-    before = now = None  # (site, row, lines)
+    near: deque[tuple] = deque()  # (site, row, lines) of the pages around the next one to finish
+    at = 0  # its place among them
     done: list[tuple] = []
 
-    def finish(after: tuple | None) -> None:
-        beside = [x[2] for x in (before, after) if x and x[0] is not None and x[0] == now[0]]
-        done.append((*now[1], main_text(now[2], beside)))
+    def finish() -> None:
+        nonlocal at
+        site, row, lines = near[at]
+        beside = [x[2] for i, x in enumerate(near) if i != at and site is not None and x[0] == site]
+        done.append((*row, main_text(lines, beside)))
+        at += 1
+        if at > BESIDE:
+            near.popleft()
+            at -= 1
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         kinds = (id_kind, pa.string(), pa.string())
@@ -186,15 +210,14 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         id_kind = batch.schema.field("id").type
         for site, key, url, page in zip(*(batch.column(c).to_pylist() for c in ("site", "id", "url", "html")), strict=True):
-            row = (site, (key, url), lines_of(page))
-            if now:
-                finish(row)
-            before, now = now, row
+            near.append((site, (key, url), lines_of(page)))
+            if len(near) > at + BESIDE:
+                finish()
         yield batch_of(done)
         done.clear()
-    if now:
-        finish(None)
-        yield batch_of(done)
+    while at < len(near):
+        finish()
+    yield batch_of(done)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -203,9 +226,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     Returns one row per input row: the id, the url, text (blocks joined by
     blank lines; empty if there are none, or if the html is null) and n_chars
     (its code points).  Pages are sorted by host and path into ranges, so a
-    large site is spread over many tasks; the first and last page of a range
-    have one neighbour.  A page without a url has no neighbours.  Other columns
-    are ignored.
+    large site is spread over many tasks; each page is compared with the two
+    before and the two after it in its range and site.  A page without a url has
+    no neighbours.  Other columns are ignored.
     """
     url = F.col(url_col)
     site = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
