@@ -77,6 +77,19 @@ def test_licence_notices(spark):
     assert text[notice.start : notice.end] == "Released under the MIT License" and notice.dice == 1
 
 
+def test_licence_notices_in_running_text():
+    names = lambda text: [name for name, *_ in licences.find_licences(text)]
+    apache = " ".join(licences.TEMPLATES["Apache-2.0"][1:])
+    assert names("Released under the MIT License. See the LICENSE file of the project.") == ["MIT"]
+    assert set(names(f"See the text. {apache} More of the text.")) == {"Apache-2.0"}
+    assert names("Released under the MIT License. Released under the BSD License. Licensed under CC BY 4.0.") == ["MIT", "BSD", "CC-BY-4.0"]
+    assert names(f"{licences.TEMPLATES['GPL-3.0'][1]} Licensed under the MIT License.") == ["GPL-3.0", "MIT"]
+    assert names("Licensed under the terms of the contract, see the work and the use of the software.") == []
+    text = "In the end, released under the MIT License, of the year."
+    [(_, dice, start, end)] = licences.find_licences(text)
+    assert dice == 1 and text[start:end] == "released under the MIT License"
+
+
 TEXTS = ["", " ", "a", "Two  words\n\n and ▁ the sign ▁▁", "日本語 😀 naïve", "\x00\t", "x" * 3000, " " * 40, "the cat sat on the mat", None]
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[a-z0-9]+")
 THRESHOLD = 0.8
-GAP = 4  # pairs foreign to all templates that a notice may hold in a row
 
 #: Usual notices and statements by licence identifier.
 TEMPLATES = {
@@ -59,49 +59,92 @@ def _pairs(words: list[str]) -> list[tuple[str, str]]:
 
 
 _TEMPLATES = [(name, Counter(_pairs(WORDS.findall(text.lower())))) for name, texts in TEMPLATES.items() for text in texts]
-_KNOWN = frozenset(pair for _, pairs in _TEMPLATES for pair in pairs)
-_FIRST = frozenset(pair[0] for pair in _KNOWN)
 
 
-def best_template(pairs: list[tuple[str, str]]) -> tuple[float, str] | None:
-    """Dice coefficient and name of the closest template from 0.8 on.
+def _telling_pairs() -> dict[tuple[str, str], list[int]]:
+    """Templates by their rarest pairs, just over a third of each: a match holds two thirds, so at least one of these."""
+    uses = Counter(pair for _, template in _TEMPLATES for pair in template)
+    found = defaultdict(list)
+    for t, (_, template) in enumerate(_TEMPLATES):
+        held = 0
+        for pair in sorted(template, key=lambda pair: (uses[pair], pair)):
+            if 3 * held > template.total():
+                break
+            found[pair].append(t)
+            held += template[pair]
+    return dict(found)
+
+
+_TELLING = _telling_pairs()
+_FIRST = frozenset(pair[0] for pair in _TELLING)
+
+
+def _windows(pairs: list[tuple[str, str]], template: Counter, start: int, end: int) -> Iterator[tuple[float, int, int]]:
+    """From each place, the window closest to the template: coefficient, first and last pair.
 
-    Two multisets of a and b pairs reach at most 2 min(a, b) / (a + b), so most
-    templates are passed over by their size.
+    A coefficient of 0.8 takes two thirds of the template's pairs and a window
+    of at most one and a half times its size.
     """
-    own, best = Counter(pairs), (0.0, "")
-    for name, template in _TEMPLATES:
-        a, b = len(pairs), template.total()
-        if 2 * min(a, b) / (a + b) > best[0]:
-            best = max(best, (2 * (own & template).total() / (a + b), name))
-    return best if best[0] >= THRESHOLD else None
+    size = template.total()
+    least, most = -(-2 * size // 3), 3 * size // 2
+    hits = [i for i in range(start, end) if pairs[i] in template]
+    for k in range(len(hits) - least + 1):
+        first = hits[k]
+        if hits[k + least - 1] - first >= most:
+            continue
+        left, shared, best = dict(template), 0, (0.0, first)
+        for last in hits[k : k + most]:
+            if last - first >= most:
+                break
+            if left[pairs[last]]:
+                left[pairs[last]] -= 1
+                shared += 1
+                best = max(best, (2 * shared / (last - first + 1 + size), last))
+        if best[0] >= THRESHOLD:
+            yield best[0], first, best[1]
 
 
 def find_licences(text: str | None) -> list[tuple[str, float, int, int]]:
     """Notices in a text: licence, coefficient, and first and last character, exclusive.
 
-    Stretches that hold template pairs are compared whole, then line by line if
-    that finds nothing.
+    Windows of fitting sizes slide over the places that hold a template's
+    telling pairs.  Of overlapping matches the best stays: a near one, and of
+    near ones that of the longer template, so that a sentence inside a longer
+    notice is not taken for all of it.
     """
     lowered = (text or "").lower()
     if len(lowered) != len(text or ""):  # keep positions where a letter grows
         lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     spans = [(m.start(), m.end()) for m in WORDS.finditer(lowered)]
-    words = [lowered[a:b] for a, b in spans]
-    hits = [i for i, pair in enumerate(_pairs(words)) if pair[0] in _FIRST and pair in _KNOWN]
-    found, start = [], 0
-    for k in range(1, len(hits) + 1):
-        if k < len(hits) and hits[k] - hits[k - 1] <= GAP:
-            continue
-        first, last = hits[start], hits[k - 1] + 1
-        start = k
-        cuts = [i for i in range(first + 1, last + 1) if "\n" in lowered[spans[i - 1][1] : spans[i][0]]]
-        for parts in ([(first, last + 1)], list(zip([first, *cuts], [*cuts, last + 1], strict=True)) if cuts else []):
-            matches = [(best_template(_pairs(words[a:b])), a, b) for a, b in parts if b - a > 1]
-            found += [(best[1], best[0], spans[a][0], spans[b - 1][1]) for best, a, b in matches if best]
-            if any(best for best, _, _ in matches):
-                break
-    return found
+    pairs = _pairs([lowered[a:b] for a, b in spans])
+    places: dict[int, list[list[int]]] = defaultdict(list)
+    for i, pair in enumerate(pairs):
+        for t in _TELLING.get(pair, ()) if pair[0] in _FIRST else ():
+            reach = 3 * _TEMPLATES[t][1].total() // 2
+            start, end = max(0, i - reach), min(len(pairs), i + reach + 1)
+            if places[t] and places[t][-1][1] >= start:
+                places[t][-1][1] = end
+            else:
+                places[t].append([start, end])
+    found, taken = [], bytearray(len(spans))
+    search = [(t, start, end) for t, parts in places.items() for start, end in parts]
+    while search:
+        matches = [(dice, first, last, part) for part in search for dice, first, last in _windows(pairs, _TEMPLATES[part[0]][1], *part[1:])]
+        matches.sort(key=lambda m: (-(m[0] - 0.6) * _TEMPLATES[m[3][0]][1].total(), m[1], m[3]))
+        again = {}
+        for dice, first, last, part in matches:
+            if any(taken[first : last + 2]):
+                again[part] = True
+                continue
+            taken[first : last + 2] = b"\1" * (last + 2 - first)
+            found.append((_TEMPLATES[part[0]][0], dice, spans[first][0], spans[last + 1][1]))
+        search = []  # what is left beside the matches, where others were in their way
+        for t, start, end in again:
+            for used, words in groupby(range(start, end + 1), taken.__getitem__):
+                if not used:
+                    words = list(words)
+                    search.append((t, words[0], words[-1]))
+    return sorted(found, key=lambda notice: notice[2])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
