@@ -90,6 +90,24 @@ def test_licence_notices_in_running_text():
     assert dice == 1 and text[start:end] == "released under the MIT License"
 
 
+def test_related_licences_keep_their_names():
+    names = lambda text: [name for name, *_ in licences.find_licences(text)]
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    for title, name in (("General", "GPL-3.0"), ("Lesser General", "LGPL-3.0"), ("Affero General", "AGPL-3.0")):
+        assert names(gnu.format(title)) == [name]
+    assert names("Licensed under the ISC License, or licensed under the Eclipse Public License, Version 2.0.") == ["ISC", "EPL-2.0"]
+    assert names("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.") == ["CC-BY-NC-SA-3.0"]
+    assert names("This work is licensed under the GNU General Public License.") == ["GPL"]
+    assert names("SPDX-License-Identifier: Apache-2.0") == ["Apache-2.0"]
+    for name, texts in licences.TEMPLATES.items():
+        assert all(names(text) == [name] for text in texts), name
+    for other in ("Licensed under the Foo License", "Released under the terms of the house", "This work is licensed under the Foo License", "License-Identifier: Foo"):
+        assert names(other) == []
+
+
 TEXTS = ["", " ", "a", "Two  words\n\n and ▁ the sign ▁▁", "日本語 😀 naïve", "\x00\t", "x" * 3000, " " * 40, "the cat sat on the mat", None]
 
 

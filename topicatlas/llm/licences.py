@@ -14,7 +14,44 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"[a-z0-9]+")
 THRESHOLD = 0.8
 
-#: Usual notices and statements by licence identifier.
+#: Full names by licence identifier; the usual short statements are made from both.
+NAMES = {
+    "0BSD": "Zero-Clause BSD License",
+    "AFL-3.0": "Academic Free License version 3.0",
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-1.1": "Apache License, Version 1.1",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Artistic-1.0": "Artistic License 1.0",
+    "Artistic-2.0": "Artistic License 2.0",
+    "BSD": "BSD License",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CC0-1.0": "Creative Commons Zero v1.0 Universal License",
+    "CDDL-1.0": "Common Development and Distribution License, Version 1.0",
+    "CDDL-1.1": "Common Development and Distribution License, Version 1.1",
+    "EPL-1.0": "Eclipse Public License, Version 1.0",
+    "EPL-2.0": "Eclipse Public License, Version 2.0",
+    "EUPL-1.1": "European Union Public Licence, Version 1.1",
+    "EUPL-1.2": "European Union Public Licence, Version 1.2",
+    "GPL": "GNU General Public License",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL": "GNU Lesser General Public License",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "MS-PL": "Microsoft Public License",
+    "ODbL-1.0": "Open Database License, Version 1.0",
+    "OFL-1.1": "SIL Open Font License, Version 1.1",
+    "Zlib": "zlib License",
+}
+
+#: Longer notices by licence identifier.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -32,28 +69,77 @@ TEMPLATES = {
         "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
         "the following conditions:",
     ],
-    "BSD": [
-        "Released under the BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare "
+        "derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    ],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+        "freely, subject to the following restrictions:",
     ],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this "
+        "distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+        "https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "CDDL-1.0": ["The contents of this file are subject to the terms of the Common Development and Distribution License (the \"License\")."],
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "WTFPL": ["under the terms of the Do What The Fuck You Want To Public License, Version 2, as published by Sam Hocevar"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 
+def _add_families() -> None:
+    """Notices that differ from one licence to the next only in names and versions."""
+
+    def add(name: str, *texts: str) -> None:
+        TEMPLATES.setdefault(name, []).extend(texts)
+
+    for name, title in NAMES.items():
+        add(name, f"Released under the {title}", f"Licensed under the {title}", f"Distributed under the {title}")
+        add(name, f"License-Identifier: {name}", f"Licensed under {name}", f"Released under {name}")
+        if title.startswith("GNU"):  # after so long a start, a shorter name would hardly count
+            add(name, f"This work is licensed under the {title}")
+    for name, title, version in (
+        ("GPL-2.0", "General", "2"),
+        ("GPL-3.0", "General", "3"),
+        ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"),
+        ("AGPL-3.0", "Affero General", "3"),
+    ):
+        terms = f"is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License"
+        for work in ("program", "library"):
+            add(name, f"This {work} {terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+            add(name, f"This {work} {terms} version {version} as published by the Free Software Foundation.")
+    parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        title = "-".join(parts[x] for x in kind.split("-"))
+        for version, reach in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            name = f"CC-{kind}-{version}"
+            add(name, f"Licensed under {name}", f"License-Identifier: {name}", f"Licensed under a Creative Commons {title} {version} {reach} License")
+            add(name, f"This work is licensed under a Creative Commons {title} {version} {reach} License")
+
+
+_add_families()
+
+
 def _pairs(words: list[str]) -> list[tuple[str, str]]:
     return list(zip(words, words[1:], strict=False))
 
