@@ -132,3 +132,15 @@ def test_nearest_vectors_match_all_pairs(spark):
         hits += len({r.vec_id for r in mine} & {int(ids[i]) for i in best})
         total += 20
     assert hits / total > 0.97
+
+
+def test_long_vectors_do_not_hide_short_ones(spark):
+    x = np.random.default_rng(4).normal(size=(1500, 16)).astype(np.float32)
+    x[7] *= 10_000
+    x[10:40] *= 100
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)
+    found = vector_search.nearest_vectors(table, table.where("vec_id % 20 = 0"), 40).collect()
+    scores = x.astype(float) @ x.T.astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum(r.vec_id in np.argsort(-scores[r.query_id])[:40] for r in found)
+    assert len(found) == 75 * 40 and hits / len(found) > 0.97

@@ -15,6 +15,10 @@ from topicatlas.llm.storage import write_and_reread
 
 SHARD_VECTORS = 4096
 BEAM = 96
+WIDEST_BEAM = 768  # queries that need more are compared with all vectors of the graph
+SMALL = 512  # so few vectors need no graph
+AUDITED = 32  # queries of each block of 256 that are compared with all vectors of a graph
+AUDIT_RECALL = 0.97
 
 
 def _raised(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -23,25 +27,64 @@ def _raised(vectors: np.ndarray, longest: float) -> np.ndarray:
     return (np.column_stack([vectors, rest]) / longest).astype(np.float32)
 
 
-def _search(k: int, longest: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+class Band:
+    """Vectors of similar length: the longest is at most twice as long as the others."""
+
+    def __init__(self, nodes: np.ndarray, vectors: np.ndarray, longest: float):
+        self.nodes, self.vectors, self.beam = nodes, _raised(vectors, longest), BEAM
+        self.graph = Graph(self.vectors) if len(nodes) > SMALL else None
+        if self.graph:
+            self.graph.reach_all(16)
+
+    def search(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, nodes that hold its `k` largest inner products; -1 fills up.
+
+        The beam doubles until the audited queries find theirs.
+        """
+        k = min(k, len(self.nodes))
+        if self.graph:
+            audited = np.arange(0, len(queries), max(1, len(queries) // AUDITED))
+            least = np.partition(queries[audited] @ self.vectors.T, -k, axis=1)[:, [-k]] - np.float32(1e-6)
+            while max(self.beam, 2 * k) <= WIDEST_BEAM:
+                found, near = self.graph.search(queries, max(self.beam, 2 * k))
+                if np.minimum((near[audited] >= least).sum(axis=1), k).mean() >= AUDIT_RECALL * k:
+                    return np.where(found < 0, -1, self.nodes[found])
+                self.beam *= 2
+        width = min(2 * k, len(self.nodes))
+        return self.nodes[np.argpartition(queries @ self.vectors.T, -width, axis=1)[:, -width:]]
+
+
+def bands(vectors: np.ndarray) -> list[Band]:
+    """The vectors by length, so that a long one does not blur the angles between short ones."""
+    lengths = np.sqrt((vectors**2).sum(axis=1))
+    order, out, start = np.argsort(-lengths, kind="stable"), [], 0
+    while start < len(order):
+        longest = lengths[order[start]]
+        end = max(start + 1, int(np.searchsorted(-lengths[order], -longest / 2)))
+        nodes = np.sort(order[start:end])  # graphs want their vectors in random order, as they came
+        out.append(Band(nodes, vectors[nodes], longest))
+        start = end
+    return out
+
+
+def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, members, graph = None, [], None
+        key, members, parts = None, [], None
         for (size, shard, role), rows in runs(batches, ["size", "shard", "role"]):
             if key != (size, shard):
-                key, members, graph = (size, shard), [], None
+                key, members, parts = (size, shard), [], None
             if role == 0:
                 members.append((rows.column("ids").to_pylist(), matrix(rows.column("vector"))))
                 continue
-            if graph is None:
+            if parts is None:
                 ids, vectors = [i for part, _ in members for i in part], np.concatenate([v for _, v in members])
-                graph = Graph(_raised(vectors, longest))
-                graph.reach_all(16)
+                parts = bands(vectors)
             for start in range(0, rows.num_rows, 256):
                 part = rows.slice(start, 256)
                 queries = matrix(part.column("vector"))
                 lengths = np.sqrt((queries**2).sum(axis=1, keepdims=True))
                 flat = np.column_stack([queries / lengths, np.zeros(len(queries))]).astype(np.float32)
-                found, _ = graph.search(flat, max(BEAM, 2 * k))
+                found = np.hstack([part.search(flat, k + 1) for part in parts])
                 out = []
                 for query, own, near in zip(part.column("ids").to_pylist(), queries, found, strict=True):
                     near = near[near >= 0]
@@ -61,8 +104,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     Both tables have `id_col` and `vector_col`.  Returns query_id, rank from 1,
     the found id and score, nearest first, ties by the smaller id; a vector is
     not found for a query of its own id.  Equal vectors stand in the index once,
-    with the k + 1 smallest ids.  The index is cut into shards by hash; every
-    shard is searched for every query and keeps the best.
+    with the k + 1 smallest ids.  The index is cut into shards by hash, and each
+    shard into graphs by length; every one is searched for every query and keeps
+    the best.
 
     Null, empty and zero vectors, those with null or non-finite components, and
     rows with a null id take no part; only vectors of one length are compared.
@@ -76,13 +120,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     first = F.row_number().over(W.partitionBy("vector").orderBy("id"))
     classes = known.withColumn("place", first).where(f"place <= {k + 1}").groupBy("size", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     classes = write_and_reread(classes, "vectors")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    n, longest = classes.agg(F.count("*"), F.max(F.sqrt(square))).first()
-    shards = max(1, -(-n // SHARD_VECTORS))
+    shards = max(1, -(-classes.count() // SHARD_VECTORS))
     members = classes.select("size", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("role"), "ids", "vector")
     asked = read(queries).select("size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("role"), F.array("id").alias("ids"), "vector")
     asked = asked.join(members.select("size", "shard").distinct(), ["size", "shard"], "left_semi")
     rows = members.union(asked).repartition(shards, "size", "shard").sortWithinPartitions("size", "shard", "role", F.xxhash64("ids"))
-    found = rows.mapInArrow(_search(k, longest or 1.0), "query_id long, id long, score double")
+    found = rows.mapInArrow(_search(k), "query_id long, id long, score double")
     place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place).where(f"rank <= {k}").select("query_id", "rank", F.col("id").alias(id_col), "score")
