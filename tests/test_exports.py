@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from topicatlas import tables
 from topicatlas.jobs import exports
 from topicatlas.sources import csv_records as C

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.plans import growth_table
 from topicatlas.streaming import facets, growth_stream
 

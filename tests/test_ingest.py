@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.sources import csv_records as C
 from topicatlas.sources import ingest
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.plans import maps, workspace
 
 PLANS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "topicatlas", "plans")

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.operators import near_duplicates as nd
 from topicatlas.plans import maps
 

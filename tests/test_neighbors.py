@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.operators import neighbors
 from topicatlas.plans import workspace
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import glob
 import io
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -65,7 +66,7 @@ def test_growth_map_reads_no_metadata_abstracts(spark, root_small):
 
 def test_maps_are_built_again_when_an_input_changes(spark, root_small, tmp_path):
     for path in glob.glob(f"{root_small}/*.parquet"):
-        shutil.copy(path, tmp_path)
+        shutil.copyfile(path, tmp_path / os.path.basename(path))
     before = workspace.growth_map_view(spark, str(tmp_path)).count()
     points = tables.table_path(str(tmp_path), tables.POINTS)
     rows = pq.read_table(points)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import duck
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.operators import sketches
 
 FOLDERS = ("sf0.001", "sf0.01", "odd")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck
-from conftest import data_root
+from table_folders import data_root
 from topicatlas.jobs import explore, maps, reports, statements
 
 FOLDERS = ("sf0.001", "odd", "sf0.01")
