@@ -8,11 +8,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicatlas.llm import importance_sampling, katz, licences, near_documents, near_vectors, page_text, pieces, severity, source_mix, vector_search
+from topicatlas.llm import importance_sampling, katz, licences, near_documents, near_vectors, packing, page_text, pieces, severity, source_mix, vector_search
 from topicatlas.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model() -> str:
@@ -70,3 +72,10 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a word-pair model."""
     return katz.score_texts(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens stand in sequences of 2,048, with a checksum of the tokens."""
+    tokens = packing.tokenize(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
+    pieces = tokens.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces)
