@@ -16,6 +16,7 @@ TABLES = (
     "topic_counts",
     "view_requests",
     "source_files",
+    "submissions",
 )
 
 

@@ -12,10 +12,10 @@ import pytest
 
 from compare import assert_same_rows, duck
 from table_folders import data_root
-from topicatlas.jobs import explore, maps, reports, statements
+from topicatlas.jobs import explore, maps, reports, statements, wording
 
 FOLDERS = ("sf0.001", "odd", "sf0.01")
-JOB_MODULES = (maps, explore, reports)
+JOB_MODULES = (maps, explore, reports, wording)
 STREAMING = {"metadata_stream_facets"}
 
 

@@ -1,13 +1,4 @@
-"""Exact k nearest neighbours of map points, by grid search with growing rings.
-
-The plane is cut into an equal-depth grid: the x and y bin edges are
-approximate quantiles of the coordinates, so a dense region of the map gets
-narrow bins and no cell holds much more than its share of points.  Each
-point looks for neighbours in the block of cells around its own cell.  The
-answer is final once its k-th best distance is smaller than the distance
-from the point to the edge of the block, because every point outside the
-block is at least that far away.  Points not yet final search again with a
-block twice as wide, until the block covers the whole map.
+"""Exact k nearest neighbours of map points, through a tree of bounding boxes.
 
 Points sharing exact coordinates are reduced before the search to the
 k + 1 smallest titles per location: no answer can use more than k titles
@@ -16,45 +7,22 @@ This keeps a location that holds a large share of the points from turning
 into a quadratic candidate set.  The reduction is a two-step top-n (per
 location and hash piece, then per location) so no location is gathered
 into one task.
-
-Every search round is written to the shared folder and read back, which
-cuts the lineage between rounds.
 """
 
 from __future__ import annotations
 
-import math
 import os
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicatlas.operators.spatial_tree import build_tree, finite, nearest_candidates
 from topicatlas.sources.sinks import materialize
 
-# Points per grid cell the bin count aims at.
-CELL_TARGET = 8
-# Relative rank error of the bin edges.
-EDGE_ERROR = 0.001
 # Hash pieces for the first step of the per-location top-n.
 LOCATION_PIECES = 64
 
 
-def _edges(points: DataFrame, col: str, bins: int) -> list[float]:
-    """Bin edges for `col`: -inf, distinct approximate quantiles, +inf."""
-    if bins <= 1:
-        inner: list[float] = []
-    else:
-        inner = points.approxQuantile(col, [i / bins for i in range(1, bins)], EDGE_ERROR)
-    cuts = sorted({v for v in inner if v is not None and math.isfinite(v)}) or [0.0]
-    return [-math.inf, *cuts, math.inf]
-
-
-def _bucket(df: DataFrame, col: str, edges: list[float], out: str) -> DataFrame:
-    b = Bucketizer(splits=edges, inputCol=col, outputCol=out, handleInvalid="keep")
-    return b.transform(df).withColumn(out, F.col(out).cast("int"))
-
-
 def _location_top(points: DataFrame, keep: int) -> DataFrame:
     """The `keep` smallest titles per exact location, in two steps."""
     piece = F.pmod(F.xxhash64("title"), F.lit(LOCATION_PIECES))
@@ -69,15 +37,6 @@ def _location_top(points: DataFrame, keep: int) -> DataFrame:
     return step1.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= keep).drop("_r")
 
 
-def _edge_distance(v: Column, cell: Column, ring: int, edges: list[float]) -> Column:
-    """Distance from `v` to the nearer edge of cells cell-ring .. cell+ring."""
-    arr = F.array(*[F.lit(e) for e in edges])
-    last = len(edges) - 1
-    lo = F.get(arr, F.greatest(cell - ring, F.lit(0)))
-    hi = F.get(arr, F.least(cell + ring + 1, F.lit(last)))
-    return F.least(v - lo, hi - v)
-
-
 def nearest_neighbors(
     points: DataFrame,
     k: int,
@@ -89,82 +48,15 @@ def nearest_neighbors(
     """Per point: its k nearest other points as (title, rank, neighbor, distance).
 
     Distance is Euclidean; ties break by neighbour title in code-point
-    order.  Points with a null coordinate take no part.  `work_dir` is a
-    fresh folder on shared storage for the rounds' tables.
+    order.  Points without finite coordinates take no part.  `work_dir` is a
+    fresh folder on shared storage for the numbered points.
     """
-    pts = points.select(F.col(title).alias("title"), F.col(x).alias("x"), F.col(y).alias("y")).where(
-        F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
-    )
-    n = pts.count()
-    if n == 0:
-        return pts.sparkSession.createDataFrame([], "title string, rank long, neighbor string, distance double")
-    bins = max(1, int(math.sqrt(n / CELL_TARGET)))
-    xe, ye = _edges(pts, "x", bins), _edges(pts, "y", bins)
-    cells = _bucket(_bucket(pts, "x", xe, "cx"), "y", ye, "cy").withColumn("_pid", F.monotonically_increasing_id())
-    cells = materialize(cells, os.path.join(work_dir, "points"))
-    cand = materialize(
-        _location_top(cells, k + 1).select(
-            "cx", "cy", F.col("_pid").alias("_nid"), F.col("title").alias("neighbor"),
-            F.col("x").alias("nx"), F.col("y").alias("ny"),
-        ),
-        os.path.join(work_dir, "candidates"),
-    )
-
-    span = max(len(xe), len(ye))
-    pending = cells
-    found: list[DataFrame] = []
-    ring = 1
-    while True:
-        covers_all = ring >= span
-        offsets = F.sequence(F.lit(-ring), F.lit(ring))
-        probes = pending.select(
-            "_pid", "title", "x", "y", "cx", "cy",
-            F.explode(offsets).alias("_dx"),
-        ).select("*", F.explode(offsets).alias("_dy"))
-        probes = probes.select(
-            "_pid", "title", "x", "y", "cx", "cy",
-            (F.col("cx") + F.col("_dx")).alias("_px"),
-            (F.col("cy") + F.col("_dy")).alias("_py"),
-        )
-        pairs = probes.join(
-            cand, (probes["_px"] == cand["cx"]) & (probes["_py"] == cand["cy"])
-        ).where(F.col("_nid") != F.col("_pid"))
-        dx = F.col("x") - F.col("nx")
-        dy = F.col("y") - F.col("ny")
-        pairs = pairs.select(
-            "_pid", "title", probes["x"], probes["y"], probes["cx"], probes["cy"], "neighbor",
-            F.sqrt(dx * dx + dy * dy).alias("distance"),
-        )
-        w = Window.partitionBy("_pid").orderBy("distance", F.col("neighbor").asc_nulls_last())
-        best = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        radius = F.least(
-            _edge_distance(F.col("x"), F.col("cx"), ring, xe), _edge_distance(F.col("y"), F.col("cy"), ring, ye)
-        )
-        per_point = best.groupBy("_pid").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.max("distance").alias("_kth"),
-            F.collect_list(F.struct("rank", "neighbor", "distance")).alias("_list"),
-        )
-        # Every pending point keeps a row, even with no candidate in its block.
-        per_point = pending.select("_pid", "title", "x", "y", "cx", "cy").join(per_point, "_pid", "left")
-        done = (
-            F.lit(covers_all)
-            | ((F.coalesce("_n", F.lit(0)) >= k) & (F.col("_kth") < radius))
-            | (radius == F.lit(math.inf))
-        )
-        round_dir = os.path.join(work_dir, f"ring-{ring}")
-        judged = materialize(per_point.withColumn("_done", done), round_dir)
-        found.append(
-            judged.where("_done")
-            .select("title", F.explode("_list").alias("_e"))
-            .select("title", F.col("_e.rank").cast("long").alias("rank"), F.col("_e.neighbor").alias("neighbor"),
-                    F.col("_e.distance").alias("distance"))
-        )
-        pending = judged.where(~F.col("_done")).select("_pid", "title", "x", "y", "cx", "cy")
-        if covers_all or pending.isEmpty():
-            break
-        ring *= 2
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    pts = points.select(F.col(title).alias("title"), F.col(x).alias("x"), F.col(y).alias("y"))
+    pts = pts.where(finite(F.col("x")) & finite(F.col("y"))).withColumn("pid", F.monotonically_increasing_id())
+    pts = materialize(pts, os.path.join(work_dir, "points"))
+    tree = build_tree(_location_top(pts, k + 1).withColumnRenamed("title", "neighbor"))
+    asked = pts.select(F.col("pid").alias("query"), "title", F.col("x").alias("qx"), F.col("y").alias("qy"))
+    others = nearest_candidates(asked, tree, k + 1).where("pid != query")
+    nearest = Window.partitionBy("query").orderBy("distance", F.col("neighbor").asc_nulls_last())
+    ranked = others.withColumn("rank", F.row_number().over(nearest).cast("long")).where(F.col("rank") <= k)
+    return ranked.select("title", "rank", "neighbor", "distance")

@@ -20,6 +20,7 @@ TOPIC_COUNTS = "topic_counts"
 VIEW_REQUESTS = "view_requests"
 SOURCE_FILES = "source_files"
 EXPORT_CHUNKS = "export_chunks"
+SUBMISSIONS = "submissions"
 
 
 def table_path(root: str, name: str) -> str:
