@@ -277,3 +277,26 @@ def test_ingest_job_writes_typed_and_quarantine_from_one_parse(spark, folder, tm
     kinds = {r.file_id: r.kind for r in sfiles.select("file_id", "kind").collect()}
     misfits = {tuple(r) for r in ingest.misfit_records(sfiles).collect()}
     assert quarantine == {m for m in misfits if kinds[m[0]] == "points" and m[2] > m[3]}
+
+
+@pytest.mark.parametrize("block_lines", [1, 3, 1000])
+@pytest.mark.parametrize("cut", [None, 7])
+def test_a_stray_quote_holds_its_line_only(spark, block_lines, cut):
+    # Files made up for this test: each has a quote that nothing closes.
+    many = "".join(f"{i},plain {i}\n" for i in range(4, 300))
+    plain = [[str(i), f"plain {i}"] for i in range(4, 300)]
+    files = [
+        ('a,b\n1,"open, x\n2,y\n3,""\n' + many, [["1", "open, x"], ["2", "y"], ["3", ""], *plain]),
+        ('a,b\r\n1,"two\r\nlines"\r\n2,"open, ""x\r\n' + many.replace("\n", "\r\n"), [["1", "two\r\nlines"], ["2", 'open, "x'], *plain]),
+        ('a,b\n1,"two\nlines",c,"open\n2,y', [["1", "two\nlines", "c", "open"], ["2", "y"]]),
+        ('a,"b\n1,x\n2,y\n', [["1", "x"], ["2", "y"]]),
+        ('a,b\n1,"open at the end', [["1", "open at the end"]]),
+    ]
+    rows = [(i, "points", f"f{i}", t.encode()) for i, (t, _) in enumerate(files)]
+    if cut:
+        rows = [(1000 * i + k, kind, name, body[k * cut : (k + 1) * cut]) for i, kind, name, body in rows for k in range(-(-len(body) // cut))]
+    df = spark.createDataFrame(rows, f"{'chunk_id' if cut else 'file_id'} long, kind string, file_name string, body binary")
+    got = {}
+    for r in C.parsed_records(df, block_lines=block_lines).collect():
+        got.setdefault(r.file_id // (1000 if cut else 1), []).append((r.record_no, r.cells))
+    assert {i: sorted(found) for i, found in got.items()} == {i: list(enumerate(want, 1)) for i, (_, want) in enumerate(files)}

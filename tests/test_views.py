@@ -6,8 +6,9 @@ import math
 import re
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from topicatlas.plans import views
+from topicatlas.plans import views, workspace
 
 INF = math.inf
 
@@ -98,3 +99,16 @@ def test_view_tiles_match_brute_force(spark):
                 if _tile(x0, z) <= tx <= _tile(x1, z) and _tile(y0, z) <= ty <= _tile(y1, z):
                     want.add((req, z, tx, ty, n))
     assert got == want
+
+
+def test_a_bad_pattern_stops_no_other_view(spark, root_small):
+    growth = workspace.growth_map_view(spark, root_small)
+    requests = spark.read.parquet(f"{root_small}/view_requests.parquet")
+    bad = requests.limit(2).withColumns({"req_id": -1 - F.col("req_id"), "pattern": F.lit("(")})
+    bad = bad.withColumn("x_min", F.when(F.col("req_id") == -1, 0.0)).withColumns({c: F.col("x_min") for c in ("x_max", "y_min", "y_max")})
+    both = requests.unionByName(bad)
+    assert {(r.req_id < 0, r.pattern) for r in views.invalid_views(both).collect()} == {(True, "(")}
+    known = views.explore_growth(growth, requests)
+    assert views.explore_growth(growth, both).exceptAll(known).isEmpty() and known.count() > 0
+    summary = {r.req_id: r.visible for r in views.summarize_views(growth, both).collect()}
+    assert len(summary) == both.count() and all(summary[i] == 0 for i in summary if i < 0)

@@ -37,3 +37,10 @@ def title_matches_column(title, pattern) -> Column:
     pattern = F.col(pattern) if isinstance(pattern, str) else pattern
     hit = title.isNotNull() & F.coalesce(F.regexp_like(title, F.concat(F.lit(CASE_FLAGS), pattern)), F.lit(False))
     return (pattern == F.lit("")) | hit
+
+
+def is_valid_pattern(pattern) -> Column:
+    """Whether a pattern column holds a valid regular expression; a null one isn't."""
+    pattern = F.col(pattern) if isinstance(pattern, str) else pattern
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.concat(F.lit(CASE_FLAGS), pattern))
+    return pattern.isNotNull() & compiled.isNotNull()

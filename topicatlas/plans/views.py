@@ -11,9 +11,9 @@ such view lists the cells its box overlaps, and the two meet in an
 equi-join on the cell; the exact test then runs on those pairs only, so a
 small viewport never scans the whole map.  Views without a viewport must
 test their search pattern on every map row (a regular expression cannot be
-looked up), so they are broadcast to the map's partitions after counting
-them; beyond `MAX_BROADCAST_VIEWS` the planner's own join strategy takes
-over.  Views with only some bounds see nothing.
+looked up), once for each distinct pattern, however many views share it.  Views
+with only some bounds see nothing, and neither do views whose pattern is not a
+valid regular expression; `invalid_views` lists those.
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicatlas.functions.search import title_matches_column
+from topicatlas.functions.search import is_valid_pattern, title_matches_column
 from topicatlas.operators.filters import GROWTH_MAP_WEIGHTS, TOPIC_MAP_WEIGHTS
 
-MAX_BROADCAST_VIEWS = 100_000
-
 # Cells per axis of the grid that viewports and map points meet on.
 GRID_CELLS = 64
 
@@ -43,11 +41,9 @@ VIEW_COLUMNS = {
 }
 
 
-def _views(views: DataFrame, renamed: bool = False) -> DataFrame:
-    v = views if renamed else views.select(*[F.col(src).alias(dst) for src, dst in VIEW_COLUMNS.items()])
-    if v.count() <= MAX_BROADCAST_VIEWS:
-        return F.broadcast(v)
-    return v
+def invalid_views(views: DataFrame) -> DataFrame:
+    """req_id and pattern of the views whose search pattern is not a valid regular expression."""
+    return views.select("req_id", "pattern").where(~is_valid_pattern("pattern"))
 
 
 def visible(title: str = "title", x: str = "x", y: str = "y") -> Column:
@@ -94,13 +90,15 @@ def visible_pairs(map_rows: DataFrame, views: DataFrame, x: str = "x", y: str =
 
     Columns: the map row's, then the view's under `VIEW_COLUMNS` names.
     """
-    v = views.select(*[F.col(src).alias(dst) for src, dst in VIEW_COLUMNS.items()])
+    v = views.select(*[F.col(src).alias(dst) for src, dst in VIEW_COLUMNS.items()]).where(is_valid_pattern("v_pattern"))
     bounds = [F.col(c) for c in ("v_x_min", "v_x_max", "v_y_min", "v_y_max")]
     no_box = bounds[0].isNull() & bounds[1].isNull() & bounds[2].isNull() & bounds[3].isNull()
     has_box = bounds[0].isNotNull() & bounds[1].isNotNull() & bounds[2].isNotNull() & bounds[3].isNotNull()
 
-    free = _views(v.where(no_box), renamed=True)
-    out = map_rows.join(free, title_matches_column(title, "v_pattern"), "inner")
+    free = v.where(no_box)
+    patterns = free.select(F.col("v_pattern").alias("_pattern")).distinct()
+    found = map_rows.join(patterns, title_matches_column(title, "_pattern"))
+    out = found.join(free, F.col("_pattern") == F.col("v_pattern")).drop("_pattern")
 
     placed = map_rows.where(F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y))
     ext = placed.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()

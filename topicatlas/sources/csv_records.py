@@ -18,6 +18,10 @@ block of lines), so one large file is parsed by many tasks:
 3. cells: split at commas outside double quotes, quotes removed and doubled
    quotes made single.
 
+A quote that nothing closes up to the end of the file holds the rest of its
+line only: its cell ends there, and later lines are records of their own.  So
+one stray quote never turns the rest of a large file into a single record.
+
 The header is the first record.  Its names are normalized (lower-cased,
 spaces and underscores removed, trimmed) and a data cell is found by the
 position of the leftmost header cell with the wanted normalized name.
@@ -60,8 +64,8 @@ _CELL_IN_TEXT = f"(?:{_Q}|{_U})?+"
 RECORD = f"({_CELL_IN_TEXT}(?:,{_CELL_IN_TEXT})*+)(?:\r\n|\n|$)"
 
 # One cell of an isolated record, preceded by its comma (the record is given
-# a leading comma).
-CELL = r',((?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+)?+)'
+# a leading comma).  A quoted stretch that isn't closed runs to the record's end.
+CELL = r',((?:"(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,"][^,]*+)?+)'
 
 # Cell texts read as missing.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "nan", "NaN", "null", "None", "n/a", "<NA>")
@@ -84,7 +88,7 @@ def decode_utf8(body) -> Column:
 
 
 # A cell that opens with a quote: the quoted stretch and any text after it.
-_QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)"(.*+)\z'
+_QUOTED_CELL = r'(?s)^"((?:[^"]++|"")*+)(?:"(.*+))?\z'
 
 
 def unquote(cell: Column) -> Column:
@@ -143,13 +147,13 @@ def _without_final_cr(text: Column) -> Column:
 
 def first_record(body) -> Column:
     """The header record of a file: its first line when that line closes every
-    quote, else the first record of the whole repaired text."""
+    quote or nothing later does, else the first record of the whole repaired text."""
     latin = F.decode(body, LATIN1)
     line = _utf8_line(F.substring_index(latin, "\n", 1), F.lit(True))
     has_lf = F.instr(latin, "\n") > 0
     one_line = F.when(has_lf, _without_final_cr(line)).otherwise(line)
     whole = F.regexp_extract(decode_utf8(body), "^" + RECORD, 1)
-    return F.when(~_ends_open(line), one_line).otherwise(whole)
+    return F.when(~_ends_open(line) | (whole == ""), one_line).otherwise(whole)
 
 
 def header_names(body) -> Column:
@@ -295,7 +299,9 @@ def _line_states(lines: DataFrame) -> DataFrame:
 
 def _block_starts(states: DataFrame) -> DataFrame:
     """Per block: its starting quote state, records begun before it, the last
-    record-start line before it, and the file's header.
+    record-start line before it, and the file's header.  `_stray` is the line
+    of a quote that the file never closes, if there is one: the last line that
+    ends open when read from a cell's start.
 
     A block maps states like a line does; the per-file scan over blocks is
     the same last-constant-and-parity rule, on one row per block.
@@ -311,6 +317,7 @@ def _block_starts(states: DataFrame) -> DataFrame:
         F.max("_ls0").alias("_last0"),
         F.max("_ls1").alias("_last1"),
         F.first("_hdr", True).alias("_hdr"),
+        F.max(F.when(F.col("_f0") == 1, F.col("line_no"))).alias("_opened"),
     )
     const = F.col("_any_const") == 1
     blocks = blocks.withColumns(
@@ -342,7 +349,11 @@ def _block_starts(states: DataFrame) -> DataFrame:
             "_start_before": F.max(last).over(before),
         }
     )
-    return blocks.select("file_id", "_block", "_sb", "_recs_before", "_start_before", "_header")
+    whole_file = Window.partitionBy("file_id")
+    blocks = blocks.withColumn("_eb", F.when(const, F.col("_out")).otherwise(F.col("_sb").bitwiseXOR(F.col("_pb"))))
+    ends_open = F.max_by("_eb", "_block").over(whole_file) == 1
+    blocks = blocks.withColumn("_stray", F.when(ends_open, F.max("_opened").over(whole_file)))
+    return blocks.select("file_id", "_block", "_sb", "_recs_before", "_start_before", "_header", "_stray")
 
 
 def records(
@@ -415,6 +426,17 @@ def _resolved(lines: DataFrame) -> DataFrame:
             "_first": F.coalesce(F.when(v0, F.col("_ls0")).otherwise(F.col("_ls1")), F.col("_start_before")),
         }
     )
+    # Lines after a quote that is never closed hold no other, so each is a record.
+    beyond = F.coalesce(F.col("line_no") > F.col("_stray"), F.lit(False))
+    lines = lines.withColumns(
+        {
+            "_s": F.when(beyond, F.lit(0)).otherwise(F.col("_s")),
+            "_e": F.when(beyond | F.coalesce(F.col("line_no") == F.col("_stray"), F.lit(False)), F.lit(0)).otherwise(F.col("_e")),
+            "_is_start": F.when(beyond, ~F.col("_empty_end")).otherwise(F.col("_is_start")),
+            "_rec": F.when(beyond, F.col("_rec") + F.col("line_no") - F.col("_stray")).otherwise(F.col("_rec")),
+            "_first": F.when(beyond, F.col("line_no")).otherwise(F.col("_first")),
+        }
+    )
     ends_record = (F.col("_e") == 0) & ~F.col("last")
     lines = lines.withColumn("_piece", F.when(ends_record, _without_final_cr(F.col("_t"))).otherwise(F.col("_t")))
     return lines
