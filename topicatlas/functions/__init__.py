@@ -1,60 +1 @@
-"""Column-level functions: fills, labels, rounding, whitespace, search."""
-
-from topicatlas.functions.scalars import (
-    DOWN_ARROW,
-    NOT_AVAILABLE,
-    TOPIC_PREFIX,
-    TREND_UNIT,
-    UNKNOWN_CLUSTER,
-    UNTITLED,
-    UP_ARROW,
-    WHITESPACE_RUN,
-    as_whole_number,
-    clamp,
-    clamp_scale,
-    code_points,
-    collapse_whitespace,
-    fallback_label,
-    fill_blank,
-    fill_constant,
-    fill_int,
-    fill_zero,
-    growth_delta,
-    nan_to_null,
-    null_safe_key,
-    round_coord,
-    title_normal_form,
-    trend_label,
-    zero_pad,
-)
-from topicatlas.functions.search import quote_literal, title_matches, title_matches_column
-
-__all__ = [
-    "DOWN_ARROW",
-    "NOT_AVAILABLE",
-    "TOPIC_PREFIX",
-    "TREND_UNIT",
-    "UNKNOWN_CLUSTER",
-    "UNTITLED",
-    "UP_ARROW",
-    "WHITESPACE_RUN",
-    "as_whole_number",
-    "clamp",
-    "clamp_scale",
-    "code_points",
-    "collapse_whitespace",
-    "fallback_label",
-    "fill_blank",
-    "fill_constant",
-    "fill_int",
-    "fill_zero",
-    "growth_delta",
-    "nan_to_null",
-    "null_safe_key",
-    "quote_literal",
-    "round_coord",
-    "title_matches",
-    "title_matches_column",
-    "trend_label",
-    "zero_pad",
-]
+"""Column-level functions."""

@@ -54,11 +54,6 @@ def as_whole_number(c) -> Column:
     return nan_to_null(_col(c).cast("double")).cast("long")
 
 
-def fill_constant(c, value) -> Column:
-    """Null replaced by a fixed value."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def fallback_label(name, topic_id, prefix: str = TOPIC_PREFIX) -> Column:
     """Missing topic name built from the unpadded topic number: 'Topic 7'."""
     return F.coalesce(_col(name), F.concat(F.lit(prefix), _col(topic_id).cast("string")))
@@ -77,11 +72,6 @@ def zero_pad(c, width: int = 2) -> Column:
     return F.format_string(f"%0{width}d", fill_zero(c))
 
 
-def growth_delta(present, past) -> Column:
-    """Signed difference present - past; null when either side is null."""
-    return _col(present) - _col(past)
-
-
 def round_coord(c, digits: int = 4) -> Column:
     """Round half to even on the scaled value, as NumPy does.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from topicatlas import tables
 from topicatlas.operators.dedup import keep_first
-from topicatlas.plans import maps
+from topicatlas.operators.releases import release_changes
+from topicatlas.plans import maps, workspace
 from topicatlas.sources import ingest
 from topicatlas.sources.csv_records import parsed_records
 from topicatlas.sources.sinks import materialize
@@ -67,3 +68,8 @@ def growth_map_from_exports(spark: SparkSession, root: str) -> DataFrame:
     """The growth map of the raw exports delivered under `root`."""
     pieces = tables.read_table(spark, root, tables.EXPORT_CHUNKS)
     return growth_map_from_pieces(pieces, tables.new_output_dir(spark, "growth_map_from_exports"))
+
+
+def map_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What the delivered growth map would change in the one in service."""
+    return release_changes(workspace.growth_map_view(spark, root), growth_map_from_exports(spark, root))

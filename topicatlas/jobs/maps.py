@@ -28,7 +28,7 @@ from topicatlas.functions.scalars import (
     trend_label,
     zero_pad,
 )
-from topicatlas.operators import joins
+from topicatlas.operators import joins, projections
 from topicatlas.operators.dedup import first_value_per_key
 from topicatlas.plans import maps, workspace
 from topicatlas.sources.sinks import export_json, read_json_records
@@ -48,6 +48,16 @@ def growth_map(spark: SparkSession, root: str) -> DataFrame:
     return workspace.growth_map_view(spark, root)
 
 
+def topic_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The topic map's points with the fields that a chart reads."""
+    return projections.chart_fields(workspace.topic_map_table(spark, root))
+
+
+def growth_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The growth map's points with the fields that a chart reads."""
+    return projections.chart_fields(workspace.growth_map_view(spark, root))
+
+
 def _exported(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = tables.new_output_dir(spark, name)
     export_json(df, path)

@@ -41,3 +41,8 @@ def place_new_abstracts(spark: SparkSession, root: str) -> DataFrame:
 def outlier_topics(spark: SparkSession, root: str) -> DataFrame:
     """The nearest topic of every outlier on the map."""
     return placement.outlier_topics(read_table(spark, root, POINTS))
+
+
+def relink_orphan_points(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata found by its abstract for points whose title matches none."""
+    return studies.relink_orphans(read_table(spark, root, POINTS), read_table(spark, root, METADATA))

@@ -43,25 +43,3 @@ def category_index(df: DataFrame, col: str, limit: int = 100, slots: int = 20) -
         F.row_number().over(Window.orderBy(F.col(col).asc())).cast("long").alias("position"), col
     ).where(F.col("position") <= limit)
     return ranked.select("position", col, F.pmod(F.col("position") - 1, F.lit(slots)).cast("long").alias("slot"))
-
-
-def period_counts(
-    df: DataFrame,
-    key: str = "topic_id",
-    year: str = "years",
-    past: int = 2019,
-    present: int = 2023,
-) -> DataFrame:
-    """Rows per key in the past and present years, and present - past.
-
-    Every key occurring in `df` gets a row (null is one key), zero counts
-    included.  A single partial aggregate, so hot keys are reduced map-side.
-    """
-    return (
-        df.groupBy(key)
-        .agg(
-            F.count_if(F.col(year) == F.lit(past)).alias("past_count"),
-            F.count_if(F.col(year) == F.lit(present)).alias("present_count"),
-        )
-        .withColumn("growth", F.col("present_count") - F.col("past_count"))
-    )

@@ -1,4 +1,4 @@
-"""Column-name handling for exports whose headers drift.
+"""Choosing and renaming columns of the prepared maps.
 
 Renames work by position through `toDF`, never through `withColumnRenamed`:
 Spark resolves names case-insensitively, chains successive renames and reads
@@ -14,46 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def normalize_name(name: str) -> str:
-    """Lower-case, drop underscores and spaces, strip surrounding whitespace.
-
-    Other punctuation stays: 'Topic (Post Forced)' gives 'topic(postforced)'.
-    """
-    return name.lower().replace("_", "").replace(" ", "").strip()
-
-
 def _positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     tmp = [f"_c{i}" for i in range(len(df.columns))]
     return df.toDF(*tmp).select(*[F.col(t).alias(n) for t, n in zip(tmp, names)])
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Every column name normalized; repeated names are left for `dedupe_columns`."""
-    return _positional(df, [normalize_name(c) for c in df.columns])
-
-
-def dedupe_columns(df: DataFrame) -> DataFrame:
-    """Keep the leftmost of same-named columns (exact names), whatever their values."""
-    seen: set[str] = set()
-    keep = []
-    for i, c in enumerate(df.columns):
-        if c not in seen:
-            seen.add(c)
-            keep.append(i)
-    tmp = [f"_c{i}" for i in range(len(df.columns))]
-    return df.toDF(*tmp).select(*[F.col(tmp[i]).alias(df.columns[i]) for i in keep])
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename exactly (case-sensitive) and simultaneously; absent names are ignored."""
     return _positional(df, [mapping.get(c, c) for c in df.columns])
 
 
-def rename_normalized(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns whose normalized name is a key of `mapping`; others keep their spelling."""
-    return _positional(df, [mapping.get(normalize_name(c), c) for c in df.columns])
-
-
 def drop_matching(df: DataFrame, pattern: str) -> DataFrame:
     """Drop the columns whose name matches `pattern` (searched, e.g. '_df$' or '_drop$')."""
     rx = re.compile(pattern)
@@ -90,3 +60,17 @@ SUMMARY_FIELDS = (
 def summary_records(df: DataFrame, fields: Sequence[tuple[str, str]] = SUMMARY_FIELDS) -> DataFrame:
     """Each row as display text fields; nulls stay null, text is unchanged."""
     return df.select(*[F.col(src).cast("string").alias(label) for label, src in fields])
+
+
+# What a chart reads from either map, under the names that it uses: a point
+# always, the rest if the map has it.
+CHART_NAMES = {"topic_name": "cluster", "cluster_label": "cluster", "topic_code": "topic", "title": "abstract_title"}
+CHART_POINT = ("x", "y", "abstract_title")
+CHART_FIELDS = ("topic", "cluster", "growth", "year", "session_title", "session_type")
+
+
+def chart_fields(map_rows: DataFrame) -> DataFrame:
+    """The fields that a chart of either map reads, without internal keys and long texts."""
+    named = rename_columns(drop_matching(map_rows, "_key$"), CHART_NAMES)
+    point = select_required(named, CHART_POINT).columns
+    return select_available(named, [*point, *CHART_FIELDS])

@@ -99,3 +99,31 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, percent: int) ->
     across = rest.join(split, "shingle").where("own != own_a").where(_sizes_allow("size", "size_a", percent))
     across = across.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
     return connected_groups(near.union(_compare(across, sets, percent)).union(copies))
+
+
+def best_matches(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """For each text of `left` the most similar one of `right`: columns id, match_id, similarity.
+
+    Both have distinct id and text.  Only similarities of at least `percent`
+    count; of several equal ones the least id wins.  Texts without a match give
+    no row.  Equal texts on either side are compared once.
+    """
+    mark = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"), "size")
+    own = _stored(shingle_sets(left, "id", "text").withColumn("mark", mark), "sets")
+    reduced = lambda sets: sets.groupBy("mark").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles"), F.any_value("size").alias("size"))
+    asked, others = reduced(own), reduced(shingle_sets(right, "id", "text").withColumn("mark", mark))
+    sided = lambda sets, side: sets.select(F.struct(F.lit(side).alias("side"), "id").alias("id"), "shingles", "size")
+    both = _stored(sided(asked, 0).union(sided(others, 1)), "sets")
+
+    met = _stored(rare_shingles(both, percent), "rare-shingles")
+    a = met.where("id.side = 0").select("shingle", F.col("id").alias("a"), F.col("size").alias("size_a"))
+    b = met.where("id.side = 1").select("shingle", F.col("id").alias("b"), "size")
+    pairs = a.join(b, "shingle").where(_sizes_allow("size_a", "size", percent)).select("a", "b").distinct()
+    found = pairs.join(both.select(F.col("id").alias("a"), F.col("shingles").alias("_x")), "a")
+    found = found.join(both.select(F.col("id").alias("b"), F.col("shingles").alias("_y")), "b")
+    found = found.withColumn("_n", F.size(F.array_intersect("_x", "_y"))).where(similar(F.col("_n"), F.size("_x"), F.size("_y"), percent))
+    similarity = F.col("_n") / (F.size("_x") + F.size("_y") - F.col("_n"))
+    best = found.groupBy("a").agg(F.min(F.struct((-similarity).alias("far"), F.col("b.id").alias("id"))).alias("best"))
+    best = best.select(F.col("a.id").alias("first"), F.col("best.id").alias("match_id"), (-F.col("best.far")).alias("similarity"))
+    firsts = own.groupBy("mark").agg(F.min("id").alias("first"))
+    return own.select("id", "mark").join(firsts, "mark").join(best, "first").select("id", "match_id", "similarity")

@@ -1,4 +1,4 @@
-"""Submissions grouped into studies, and topics measured in studies."""
+"""Abstracts recognized by their text: versions of a study, and points whose title lost its metadata."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicatlas.operators.placement import best_topics
-from topicatlas.operators.set_similarity import similar_groups
+from topicatlas.operators.reports import orphan_points
+from topicatlas.operators.set_similarity import best_matches, similar_groups
 
 #: Versions of a study share at least 80% of their five-word phrases with another version.
 SAME_STUDY_PERCENT = 80
@@ -53,3 +54,17 @@ def study_growth(submissions: DataFrame, families: DataFrame, past: int = 2019,
         count(past, placed, "past_placed"), count(present, placed, "present_placed"),
         count(past, all_, "past_studies"), count(present, all_, "present_studies"),
     ).withColumn("growth", F.col("present_studies") - F.col("past_studies"))
+
+
+def relink_orphans(points: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The metadata row whose abstract is most like an orphan point's: row_ord, row_id, metadata_title, similarity.
+
+    Orphans are points whose title no metadata row has.  A match shares at
+    least 80% of the five-word phrases; without one, all three are null.
+    """
+    orphans = points.join(orphan_points(points, metadata).select("row_ord"), "row_ord", "left_semi")
+    asked = orphans.select(F.col("row_ord").alias("id"), F.col("abstract").alias("text"))
+    known = metadata.select(F.col("row_id").alias("id"), F.col("abstract").alias("text"))
+    found = best_matches(asked, known, SAME_STUDY_PERCENT).join(metadata.select("row_id", "title"), F.col("match_id") == F.col("row_id"))
+    both = orphans.select("row_ord").join(found, F.col("row_ord") == F.col("id"), "left")
+    return both.select("row_ord", "row_id", F.col("title").alias("metadata_title"), "similarity")
