@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import pytest
 
@@ -29,6 +30,32 @@ def test_article_without_what_surrounds_it():
     assert page_text.main_text(page_text.lines_of(page), []) == "Title\n\nOne two three four\n\nCafé 1 < 2"
 
 
+def test_tags_that_never_end():
+    text = lambda page: page_text.main_text(page_text.lines_of(page), [])
+    assert text("<p>One<p>two <b") == "One\n\ntwo <b"
+    assert text("<p>One<!-- two <p>three") == text("<p>One<script>two > three") == text("<p>One<style two") == "One"
+    assert text("<p>One<!-- two --> three <!-- four") == "One three"
+    start = time.monotonic()
+    assert len(text("<p>One" + "<a " * 350_000)) > 1_000_000
+    assert time.monotonic() - start < 10
+
+
+def test_lines_that_repeat_very_often():
+    line = page_text.Line
+    page = lambda *texts: [line(t, False) for t in texts]
+    start = time.monotonic()
+    zeros = ["0"] * 20_000
+    shared = page_text.shared_lines(page("a", *zeros, "b", *zeros[:9], "c"), page("x", *zeros, "c", "y"))
+    assert len(shared) == 20_001 and time.monotonic() - start < 30
+    rnd = random.Random(3)
+    for n in range(200):
+        one, two = (page(*rnd.choices("abcd", k=rnd.randrange(30))) for _ in range(2))
+        by_bits = page_text._common_repeats([x.text for x in one], [x.text for x in two])
+        rest = iter(two)
+        assert all(any(x.text == one[i].text for x in rest) for i in sorted(by_bits))
+        assert len(by_bits) == len(page_text.shared_lines(one, two))
+
+
 def test_names_that_only_mention_another_purpose_hide_nothing():
     text = lambda page: page_text.main_text(page_text.lines_of(page), [])
     story = "<h1>Title</h1><p>First part of the story.<p>Second part of the story."

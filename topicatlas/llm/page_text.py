@@ -15,6 +15,7 @@ from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ ASIDE = frozenset("nav header footer aside form button select dialog menu".split
 LEFT_OPEN = frozenset(["p", "li"])  # their end tag is often left out
 ARTICLE = frozenset(["article", "main"])
 BESIDE = 2  # neighbours on each side
+PLACES_PER_LINE = 50  # pairs of equal lines, for each line of two pages, from which repeats are compared by bits
 NEAR_COPY = 0.8  # share of an article's text from which another page holds the same article
 #: Class names, ids and roles that mark an element as something beside the article; each part of a name must say so.
 _OTHER = (
@@ -44,6 +46,10 @@ COMMENTS = re.compile(r"comments?|disqus|replies", re.IGNORECASE)
 NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+UNSEEN = re.compile(r"<!--|<(?:script|style|noscript|template|svg|iframe|textarea|title)\b", re.IGNORECASE)  # begins what MARKUP takes whole
+SEEN_AGAIN = re.compile(r"(?:-->|</\w+\s*>)\Z")
+
+
 class Line(NamedTuple):
     text: str
     in_article: bool
@@ -76,10 +82,13 @@ def lines_of(page: str | None) -> list[Line]:
         held.clear()
 
     page = page or ""
-    for tag in MARKUP.finditer(page):
+    tags_end = page.rfind(">") + 1  # no tag ends after it, so none is looked for
+    hidden = False  # whether the last tag's text runs on after that
+    for tag in MARKUP.finditer(page, 0, tags_end):
         if tag.start() > at:
             held.append((page[at : tag.start()], asides))
         at = tag.end()
+        hidden = at == tags_end and bool(UNSEEN.match(tag[0])) and not SEEN_AGAIN.search(tag[0])
         name = (tag[3] or tag[6] or "").lower()
         if not name:
             continue
@@ -115,7 +124,8 @@ def lines_of(page: str | None) -> list[Line]:
             open_tags.append((name, purpose * at, 0))
             asides += (purpose * at,) if purpose else ()
             article += name in ARTICLE
-    held.append((page[at:], asides))
+    ending = UNSEEN.search(page, tags_end)
+    held.append(("" if hidden else page[at : ending.start() if ending else None], asides))
     close()
     return [line._replace(asides=tuple(x for x in line.asides if x not in around)) if line.asides else line for line in out]
 
@@ -141,15 +151,60 @@ def without_asides(lines: list[Line]) -> list[Line]:
     return [line for line in lines if content.issuperset(line.asides)]
 
 
+def _grown(page: list[str], other: list[str]) -> int:
+    """For the whole of `page` against each start of `other`: a bit where the longest common subsequence grows.
+
+    All starts of `other` are advanced at once by additions on one large
+    number, so repeated lines cost nothing extra.
+    """
+    places = defaultdict(list)
+    for i, text in enumerate(other):
+        places[text].append(i)
+    often = {}
+    for text, found in places.items():
+        if len(found) > 64:
+            bits = np.zeros(len(other), np.uint8)
+            bits[found] = 1
+            often[text] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    full = state = (1 << len(other)) - 1
+    for text in page:
+        met = state & (often[text] if text in often else sum(1 << i for i in places.get(text, ())))
+        state = ((state + met) | (state - met)) & full
+    return ~state & full
+
+
+def _common_repeats(page: list[str], other: list[str], at: int = 0) -> set[int]:
+    """Places (from `at` on) of a longest common subsequence, found by halving `page`."""
+    if not page or not other:
+        return set()
+    if len(page) == 1:
+        return {at} if page[0] in other else set()
+    half = len(page) // 2
+    count = lambda bits: np.cumsum(np.unpackbits(np.frombuffer(bits.to_bytes(len(other) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(other)], dtype=np.int64)
+    before = np.concatenate([[0], count(_grown(page[:half], other))])
+    after = np.concatenate([[0], count(_grown(page[half:][::-1], other[::-1]))])[::-1]
+    cut = int(np.argmax(before + after))
+    return _common_repeats(page[:half], other[:cut], at) | _common_repeats(page[half:], other[cut:], at + half)
+
+
 def shared_lines(page: list[Line], other: list[Line]) -> set[int]:
-    """Places in `page` of a longest common subsequence of the two pages' lines."""
+    """Places in `page` of a longest common subsequence of the two pages' lines.
+
+    Lines that repeat often in both pages are compared by bits, all others by
+    their places.
+    """
+    own, theirs = [x.text for x in page], [x.text for x in other]
+    in_own, in_theirs = Counter(own), Counter(theirs)
+    if sum(n * in_theirs[text] for text, n in in_own.items()) > PLACES_PER_LINE * (len(own) + len(theirs)):
+        kept = [i for i, text in enumerate(own) if text in in_theirs]
+        return {kept[i] for i in _common_repeats([own[i] for i in kept], [x for x in theirs if x in in_own])}
     places = defaultdict(list)
-    for i in range(len(other) - 1, -1, -1):
-        places[other[i].text].append(i)
+    for i in range(len(theirs) - 1, -1, -1):
+        places[theirs[i]].append(i)
     tails: list[int] = []
     chain: list[tuple] = []  # of each length: place in `page`, the chain before it
-    for i, line in enumerate(page):
-        for j in places.get(line.text, ()):
+    for i, text in enumerate(own):
+        for j in places.get(text, ()):
             n = bisect_left(tails, j)
             link = (i, chain[n - 1] if n else None)
             tails[n : n + 1], chain[n : n + 1] = [j], [link]
