@@ -69,6 +69,24 @@ def test_phrases_without_a_past(spark):
     assert wording.emerging_phrases(rows.limit(0)).count() == 0
 
 
+def test_terms_used_together(spark):
+    rnd = random.Random(10)
+    texts = [" ".join(rnd.sample(["aa", "bb", "cc", "dd", "ée", "zz"], k=rnd.randint(0, 4))) + " aa; x" * (i % 2) for i in range(60)]
+    texts += ["Left right", "left RIGHT left", "one two", None]
+    got = wording.linked_terms(spark.createDataFrame([(t,) for t in texts], "abstract string")).collect()
+    held = [set(_words(t)) for t in texts if t is not None]
+    n, words, want = len(held), sorted(set().union(*held)), []
+    for i, a in enumerate(words):
+        for b in words[i + 1 :]:
+            seen = Counter((a in h, b in h) for h in held)
+            both, na, nb = seen[True, True], sum(a in h for h in held), sum(b in h for h in held)
+            if both * n > na * nb:
+                parts = [(o, (na if x else n - na) * (nb if y else n - nb) / n) for (x, y), o in seen.items()]
+                want.append((-round(2 * sum(o * math.log(o / e) for o, e in parts), 6), a, b, both))
+    assert [(-round(r.score, 6), r.word_a, r.word_b, r.together) for r in sorted(got, key=lambda r: r.rank)] == sorted(want)
+    assert ("left", "right") in {(r.word_a, r.word_b) for r in got}
+
+
 def _versions():
     """Made-up studies: chains of versions, copies, a shared opening, and texts of their own."""
     rnd = random.Random(6)

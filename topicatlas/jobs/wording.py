@@ -21,6 +21,11 @@ def emerging_phrases(spark: SparkSession, root: str) -> DataFrame:
     return wording.emerging_phrases(keep_first(rows, ["title"], ["row_id"]))
 
 
+def linked_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The thousand strongest links of a network of terms used together."""
+    return wording.linked_terms(read_table(spark, root, SUBMISSIONS))
+
+
 def study_families(spark: SparkSession, root: str) -> DataFrame:
     """Which submissions are versions of one study."""
     return studies.study_families(read_table(spark, root, SUBMISSIONS))

@@ -68,3 +68,34 @@ def emerging_phrases(documents: DataFrame, past: int = 2019, present: int = 2023
         F.row_number().over(W.orderBy(F.desc("units"), "phrase")).cast("long").alias("rank"), "phrase",
         past_share.alias("past_share"), present_share.alias("present_share"), (present_share - past_share).alias("rise"),
     )
+
+
+def linked_terms(documents: DataFrame, top: int = 1000) -> DataFrame:
+    """The `top` pairs of words that abstracts use together most beyond chance.
+
+    Returns rank, word_a, word_b (in code-point order), together (abstracts with
+    both) and score, the log-likelihood ratio of that number against
+    independent use.  Only pairs met more often than by chance count.  Scores
+    compare to six decimals; ties go by the words.
+
+    An abstract adds each of its pairs once, and pairs are summed in each task
+    before they are shuffled, so common words don't gather anywhere.
+    """
+    words = F.array_sort(F.array_distinct(words_in(F.col("abstract")))).alias("words")
+    held = materialize(documents.where("abstract is not null").select(words), tables.new_output_dir(documents.sparkSession, "words"))
+    single = held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    first = held.select("words", F.posexplode("words").alias("at", "word_a"))
+    pairs = first.select("word_a", F.explode(F.expr("slice(words, at + 2, size(words))")).alias("word_b"))
+    pairs = pairs.groupBy("word_a", "word_b").agg(F.count("*").alias("together"))
+    counted = pairs.join(single.select(F.col("word").alias("word_a"), F.col("n").alias("a")), "word_a")
+    counted = counted.join(single.select(F.col("word").alias("word_b"), F.col("n").alias("b")), "word_b")
+    counted = counted.crossJoin(F.broadcast(held.agg(F.count("*").alias("all"))))
+
+    both, a, b, n = (F.col(c) for c in ("together", "a", "b", "all"))
+    groups = [(both, a, b), (a - both, a, n - b), (b - both, n - a, b), (n - a - b + both, n - a, n - b)]
+    surprise = lambda seen, x, y: F.when(seen > 0, seen * F.ln(seen / (x * (y / n)))).otherwise(0.0)
+    score = 2 * sum((surprise(*group) for group in groups), F.lit(0.0))
+    beyond = counted.where(_product(both, n) > _product(a, b)).withColumn("score", score)
+    order = [F.round("score", 6).desc(), F.col("word_a"), F.col("word_b")]
+    best = beyond.orderBy(*order).limit(top)
+    return best.select(F.row_number().over(W.orderBy(*order)).cast("long").alias("rank"), "word_a", "word_b", "together", "score")
