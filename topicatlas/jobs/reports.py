@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicatlas import tables
-from topicatlas.operators import near_duplicates, neighbors, reports, sketches
+from topicatlas.operators import near_duplicates, neighbors, point_levels, reports, sketches
 from topicatlas.plans import maps, workspace
 from topicatlas.sources.sinks import materialize
 
@@ -145,6 +145,12 @@ def approx_hot_titles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitters(_t(spark, root, tables.METADATA).select("title"))
 
 
+def map_point_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The zoom level from which each growth-map document is drawn without overlap."""
+    documents = workspace.growth_map_table(spark, root).select("title", "x", "y", "point_ord")
+    return point_levels.first_levels(documents).select("title", "first_level")
+
+
 def nearest_neighbors_map(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other documents of every growth-map document."""
     work = tables.new_output_dir(spark, "nearest_neighbors")

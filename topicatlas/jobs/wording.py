@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicatlas.operators import placement, studies, wording
+from topicatlas.operators import placement, related_texts, studies, topic_merging, wording
 from topicatlas.operators.dedup import keep_first
 from topicatlas.sources.sinks import materialize
 from topicatlas.tables import METADATA, POINTS, SUBMISSIONS, new_output_dir, read_table
@@ -51,3 +51,13 @@ def outlier_topics(spark: SparkSession, root: str) -> DataFrame:
 def relink_orphan_points(spark: SparkSession, root: str) -> DataFrame:
     """Metadata found by its abstract for points whose title matches none."""
     return studies.relink_orphans(read_table(spark, root, POINTS), read_table(spark, root, METADATA))
+
+
+def related_abstracts(spark: SparkSession, root: str) -> DataFrame:
+    """The five placed abstracts closest in wording to each new submission."""
+    return related_texts.related_texts(read_table(spark, root, SUBMISSIONS))
+
+
+def merge_similar_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Sixty coarser topics, made of those that differ least in wording."""
+    return topic_merging.merge_topics(read_table(spark, root, POINTS).select("topic_id", "abstract"))
