@@ -2,12 +2,12 @@
 
 Points are drawn in their order, coarse levels first, and each keeps a level's
 spacing from all drawn before.  Deciding one point after another would need one
-task, but a point only waits for earlier ones around it.  So every round draws,
-all over the map and at all levels at once, each point that comes first among the
-cells around its own.  A cell's diagonal is the spacing, so it holds one drawn
-point at most, however many lie there.  Rounds follow the longest chain of
-neighbours in order; where order and place are unrelated, that grows with the
-logarithm of the number of points.
+task, but a point only waits for earlier ones nearer than the spacing.  So every
+round draws, all over the map and at all levels at once, each point that comes
+first there.  The diagonal of a cell is the spacing, so only its first point can be
+next, however many it holds, and the others are compared with few.  Rounds follow
+the longest chain of neighbours in order; where order and place are unrelated, that
+grows with the logarithm of the number of points.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _by_level(values: list[float], level: str) -> Column:
 
 
 def _cell(at: str) -> Column:
-    """The cell number on one axis at column `z`; a bit below the spacing's square root of a half."""
+    """The cell number on one axis at level `z`, for cells with a diagonal just below the spacing."""
     return F.floor(F.greatest(F.lit(-FAR), F.least(F.lit(FAR), F.col(at) / _by_level([s / 1.4143 for s in SPACINGS], "z"))))
 
 
@@ -43,13 +43,18 @@ def _in_cells(points: DataFrame, first_level: str) -> DataFrame:
 
 
 def _around(cells: DataFrame) -> DataFrame:
-    """Each row in its own cell and all that reach within the spacing; `own` marks the first."""
+    """Each row in its own cell and in all that reach within the spacing."""
     steps = F.array(*(F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in range(-2, 3) for b in range(-2, 3)))
     spread = cells.select("*", F.inline(steps))
-    spread = spread.withColumn("own", F.expr("dx = 0 and dy = 0"))
     return spread.withColumn("cx", F.col("cx") + F.col("dx")).withColumn("cy", F.col("cy") + F.col("dy")).drop("dx", "dy")
 
 
+def _too_near(points: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Pairs of a row of `points`, in cells, and one of `drawn` (ax, ay and a cell) nearer than the spacing of level z."""
+    dx, dy, spacing = F.col("ux") - F.col("ax"), F.col("uy") - F.col("ay"), _by_level([float(s) for s in SPACINGS], "z")
+    return points.join(_around(drawn), ["z", "cx", "cy"]).where(dx * dx + dy * dy < spacing * spacing)
+
+
 def _free_level(taken: str) -> Column:
     """The first level whose bit in `taken` is not set; the number of levels if all are."""
     bits = [F.when(F.col(taken).bitwiseAND(1 << z) == 0, z) for z in range(len(SPACINGS))]
@@ -71,15 +76,16 @@ def first_levels(points: DataFrame) -> DataFrame:
     places = known.select("point_ord", *units).groupBy("ux", "uy").agg(F.min("point_ord").alias("ord"))
     waiting, drawn = stored(places.select("ord", "ux", "uy", F.lit(0).alias("taken"), F.lit(0).alias("level")), "levels-waiting"), []
     while not waiting.isEmpty():
-        heads = _in_cells(waiting, "level").groupBy("z", "cx", "cy").agg(F.min(F.struct("level", "ord", "ux", "uy")).alias("head"))
-        met = _around(heads).groupBy("z", "cx", "cy").agg(F.min("head").alias("least"), F.max(F.when(F.col("own"), F.col("head"))).alias("head"))
-        new = stored(met.where("head = least and head.level = z").select("head.*"), "levels-drawn")
+        cells = _in_cells(waiting, "level")
+        heads = cells.groupBy("z", "cx", "cy").agg(F.min(F.struct("level", "ord", "ux", "uy")).alias("head")).where("head.level = z")
+        heads = heads.select("z", "cx", "cy", F.col("head.ord").alias("a"), F.col("head.ux").alias("ax"), F.col("head.uy").alias("ay"))
+        late = _too_near(cells, heads).where("struct(level, ord) < struct(z, a)").select("a").distinct()
+        new = stored(heads.join(late, "a", "left_anti").select(F.col("a").alias("ord"), "ax", "ay", F.col("z").alias("level")), "levels-drawn")
         drawn.append(new.select("ord", "level"))
 
-        near = _around(_in_cells(new.select("ux", "uy", "level"), "level")).select("z", "cx", "cy", F.col("ux").alias("dx"), F.col("uy").alias("dy"))
         left = waiting.join(new.select("ord"), "ord", "left_anti")
-        dx, dy, spacing = F.col("ux") - F.col("dx"), F.col("uy") - F.col("dy"), _by_level(list(SPACINGS), "z")
-        hits = _in_cells(left, "level").join(near, ["z", "cx", "cy"]).where(dx * dx + dy * dy < spacing.cast("double") * spacing)
+        placed = _in_cells(new.select(F.col("ax").alias("ux"), F.col("ay").alias("uy"), "ax", "ay", "level"), "level").select("z", "cx", "cy", "ax", "ay")
+        hits = _too_near(_in_cells(left, "level"), placed)
         hits = hits.groupBy("ord").agg(F.bit_or(_by_level([1 << z for z in range(len(SPACINGS))], "z")).alias("hit"))
         left = left.join(hits, "ord", "left").withColumn("taken", F.col("taken").bitwiseOR(F.coalesce("hit", F.lit(0))))
         left = left.select("ord", "ux", "uy", "taken", _free_level("taken").alias("level"))
