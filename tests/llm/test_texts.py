@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import time
+from collections import Counter
 
 import pytest
 
@@ -181,3 +182,13 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, root_small):
         assert docs.columns == start.columns
     last = corpus_pipeline.run(spark, root_small)
     assert 0 < last.select("doc_id").distinct().count() <= start.count() and last.where("not lossless").count() == 0
+
+
+def test_mixed_documents_without_an_id_stay(spark):
+    rows = [(i, "a", "some words here", i) for i in range(40)] + [(None, "a", "no id", 40), (None, None, None, 41), (42, "b", None, 42), (43, "b", "", 43)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size long")
+    mixed = source_mix.mix_sources(docs)
+    got = source_mix.repeat_documents(docs, mixed)
+    copies = Counter(r["size"] for r in got.collect())
+    want = {r.doc_id: round(r.taken / r.size) for r in mixed.where("doc_id < 40").collect()}
+    assert got.columns == docs.columns and copies == Counter({i: n for i, n in want.items() if n} | {40: 1, 41: 1})

@@ -115,9 +115,11 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id")
     """The documents of a mix: each as often as its taken words fill it, rounded to whole copies.
 
     Keeps the columns of `docs`.  Of rows with one id, each is repeated as the
-    most taken of them; rows with a null id or no words are left out.
+    most taken of them; rows without words are left out.  A row with a null id
+    can't be found in the mix, so it stays once.
     """
     copies = mixed.where(f"{id_col} is not null and size > 0").groupBy(id_col).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
     wanted = copies.where("copies > 0").select(F.col(id_col).alias("_mix_id"), F.expr("sequence(1, copies)").alias("_mix_copies"))
     joined = docs.join(wanted, docs[id_col] == wanted["_mix_id"])
-    return joined.withColumn("_mix_copy", F.explode("_mix_copies")).select(*(docs[c] for c in docs.columns))
+    repeated = joined.withColumn("_mix_copy", F.explode("_mix_copies")).select(*(docs[c] for c in docs.columns))
+    return repeated.union(docs.where(F.col(id_col).isNull()))
