@@ -72,7 +72,11 @@ def _related(rows, k=5):
     return out
 
 
-def test_related_texts_equal_comparing_all(spark):
+@pytest.mark.parametrize("block", [7, None])
+def test_related_texts_equal_comparing_all(spark, monkeypatch, block):
+    if block:  # many blocks on both sides
+        monkeypatch.setattr(related_texts, "NEW_BLOCK", 3 * block)
+        monkeypatch.setattr(related_texts, "PLACED_BLOCK", block)
     rnd = random.Random(8)
     vocabulary = [f"w{i}" for i in range(400)]
     chance = [1 / (i + 1) for i in range(400)]  # some words are in nearly every text
