@@ -83,3 +83,10 @@ def test_metadata_pairs(spark, folder):
     docs = maps.first_metadata(meta).where("title IS NOT NULL").select("title", "abstract")
     got = nd.near_duplicate_pairs(docs).collect()
     _check(got, _exact_pairs([tuple(r) for r in docs.collect()]))
+
+
+def test_long_words_are_stored_and_shuffled_as_numbers(spark, tmp_path):
+    rows = [(f"t{i}", " ".join(f"{i}{j}" * 50 for j in range(30))) for i in range(3)]
+    nd.near_duplicate_pairs(spark.createDataFrame(rows, "title string, abstract string"), work_dir=str(tmp_path / "work")).collect()
+    for table in ("docs", "keys", "classes"):
+        assert spark.read.parquet(str(tmp_path / "work" / table)).schema["shingles"].dataType.simpleString() == "array<bigint>"

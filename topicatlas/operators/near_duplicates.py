@@ -1,7 +1,8 @@
 """Near-duplicate documents by MinHash with banded locality-sensitive hashing.
 
 A document is the set of its 5-word shingles (words: lower-cased text split
-on whitespace).  Similarity is the Jaccard index of two such sets.
+on whitespace).  Similarity is the Jaccard index of two such sets.  Shingles are
+kept as 64-bit hashes, since written out they take several times the texts' room.
 
 Plan:
 
@@ -64,6 +65,13 @@ def shingles(ws: Column, n: int = SHINGLE_WORDS) -> Column:
     return F.array_distinct(F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(n)])))
 
 
+def hashed_shingles(ws: Column, n: int = SHINGLE_WORDS) -> Column:
+    """Distinct hashes of all runs of `n` successive words, ascending."""
+    count = F.greatest(F.size(ws) - n + 1, F.lit(0))
+    runs = F.arrays_zip(*(F.slice(ws, i + 1, count).alias(f"w{i}") for i in range(n)))
+    return F.array_sort(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(*(run[f"w{i}"] for i in range(n))))))
+
+
 def band_keys(classes: DataFrame, key: str, shingle_set: str, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(key, band, bucket key) rows: each band's `rows` min-hashes hashed to one key.
 
@@ -142,7 +150,7 @@ def near_duplicate_pairs(
     """
     work = work_dir or tables.new_output_dir(docs.sparkSession, "near_duplicates")
     d = docs.select("title", words("abstract").alias("_w")).where(F.size("_w") >= min_words)
-    d = d.select("title", F.array_sort(shingles(F.col("_w"))).alias("shingles"))
+    d = d.select("title", hashed_shingles(F.col("_w")).alias("shingles"))
     d = materialize(d.withColumn("_set_hash", set_key(F.col("shingles"))), os.path.join(work, "docs"))
     classes, members = _classes(d, work)
 

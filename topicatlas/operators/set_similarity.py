@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topicatlas import tables
 from topicatlas.operators.components import connected_groups
-from topicatlas.operators.near_duplicates import SHINGLE_WORDS, words
+from topicatlas.operators.near_duplicates import hashed_shingles, words
 from topicatlas.sources.sinks import materialize
 
 
@@ -25,13 +25,6 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, tables.new_output_dir(df.sparkSession, name))
 
 
-def hashed_shingles(ws: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Distinct hashes of all runs of `n` successive words, ascending."""
-    count = F.greatest(F.size(ws) - n + 1, F.lit(0))
-    runs = F.arrays_zip(*(F.slice(ws, i + 1, count).alias(f"w{i}") for i in range(n)))
-    return F.array_sort(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(*(run[f"w{i}"] for i in range(n))))))
-
-
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """id, shingles and size (their number) of every text of at least five words."""
     sets = docs.select(F.col(id_col).alias("id"), hashed_shingles(words(F.col(text_col))).alias("shingles"))
