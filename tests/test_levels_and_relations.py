@@ -57,6 +57,13 @@ def test_levels_without_points_and_far_away(spark):
     assert point_levels.first_levels(rows.limit(0)).count() == 0
 
 
+def test_levels_broadcast_nothing(spark, capsys):
+    rows = spark.createDataFrame([(i, i * 1.0, 0.0) for i in range(20)], "point_ord long, x double, y double")
+    point_levels.first_levels(rows).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _related(rows, k=5):
     """All similarities of new and placed rows, best first."""
     texts = {i: Counter(_words(text)) for i, _, text in rows if text is not None}

@@ -7,7 +7,9 @@ round draws, all over the map and at all levels at once, each point that comes
 first there.  The diagonal of a cell is the spacing, so only its first point can be
 next, however many it holds, and the others are compared with few.  Rounds follow
 the longest chain of neighbours in order; where order and place are unrelated, that
-grows with the logarithm of the number of points.
+grows with the logarithm of the number of points.  Joins are told to merge: a round's
+tables may be small enough to broadcast, but all rounds together would send the
+driver much of the map.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def _around(cells: DataFrame) -> DataFrame:
 def _too_near(points: DataFrame, drawn: DataFrame) -> DataFrame:
     """Pairs of a row of `points`, in cells, and one of `drawn` (ax, ay and a cell) nearer than the spacing of level z."""
     dx, dy, spacing = F.col("ux") - F.col("ax"), F.col("uy") - F.col("ay"), _by_level([float(s) for s in SPACINGS], "z")
-    return points.join(_around(drawn), ["z", "cx", "cy"]).where(dx * dx + dy * dy < spacing * spacing)
+    return points.join(_around(drawn).hint("merge"), ["z", "cx", "cy"]).where(dx * dx + dy * dy < spacing * spacing)
 
 
 def _free_level(taken: str) -> Column:
@@ -80,18 +82,18 @@ def first_levels(points: DataFrame) -> DataFrame:
         heads = cells.groupBy("z", "cx", "cy").agg(F.min(F.struct("level", "ord", "ux", "uy")).alias("head")).where("head.level = z")
         heads = heads.select("z", "cx", "cy", F.col("head.ord").alias("a"), F.col("head.ux").alias("ax"), F.col("head.uy").alias("ay"))
         late = _too_near(cells, heads).where("struct(level, ord) < struct(z, a)").select("a").distinct()
-        new = stored(heads.join(late, "a", "left_anti").select(F.col("a").alias("ord"), "ax", "ay", F.col("z").alias("level")), "levels-drawn")
+        new = stored(heads.join(late.hint("merge"), "a", "left_anti").select(F.col("a").alias("ord"), "ax", "ay", F.col("z").alias("level")), "levels-drawn")
         drawn.append(new.select("ord", "level"))
 
-        left = waiting.join(new.select("ord"), "ord", "left_anti")
+        left = waiting.join(new.select("ord").hint("merge"), "ord", "left_anti")
         placed = _in_cells(new.select(F.col("ax").alias("ux"), F.col("ay").alias("uy"), "ax", "ay", "level"), "level").select("z", "cx", "cy", "ax", "ay")
         hits = _too_near(_in_cells(left, "level"), placed)
         hits = hits.groupBy("ord").agg(F.bit_or(_by_level([1 << z for z in range(len(SPACINGS))], "z")).alias("hit"))
-        left = left.join(hits, "ord", "left").withColumn("taken", F.col("taken").bitwiseOR(F.coalesce("hit", F.lit(0))))
+        left = left.join(hits.hint("merge"), "ord", "left").withColumn("taken", F.col("taken").bitwiseOR(F.coalesce("hit", F.lit(0))))
         left = left.select("ord", "ux", "uy", "taken", _free_level("taken").alias("level"))
         waiting = stored(left.where(F.col("level") < len(SPACINGS)), "levels-waiting")
     if not drawn:
         return known.withColumn("first_level", F.lit(len(SPACINGS)).cast("long"))
     levels = reduce(DataFrame.union, drawn)
-    both = known.join(levels, F.col("point_ord") == F.col("ord"), "left")
+    both = known.join(levels.hint("merge"), F.col("point_ord") == F.col("ord"), "left")
     return both.select(*(known[c] for c in known.columns), F.coalesce("level", F.lit(len(SPACINGS))).cast("long").alias("first_level"))
