@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,23 @@ def test_language_model_without_training_texts(spark):
     one = spark.createDataFrame([(next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2), "a b")], "doc_id long, text string")
     assert katz.score_texts(one).select(F.round("score", 9)).first()[0] == 0
     assert katz.score_texts(one.limit(0)).count() == 0
+
+
+def test_one_chunk_is_unpacked_at_a_time(monkeypatch):
+    alive = []
+
+    class Counted(katz._Chunk):
+        def __init__(self, row):
+            assert not alive
+            super().__init__(row)
+            alive.append(1)
+
+        def __del__(self):
+            alive.clear()
+
+    monkeypatch.setattr(katz, "_Chunk", Counted)
+    texts = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "held_out": [False] * 3, "text": ["a b", "b c", "c"]})
+    monkeypatch.setattr(katz, "CHUNK_TOKENS", 1)
+    chunks = [row for part in katz._chunks(iter([texts])) for row in part.to_pylist()]
+    batch = pa.RecordBatch.from_pylist([row | {"chunk": i} for i, row in enumerate(chunks)])
+    assert len(list(katz._requests(1)(iter([batch])))) == 6

@@ -78,35 +78,46 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row()
 
 
+def _one_by_one(work: Callable[[dict], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs `work` on each chunk's row, with no more than one chunk unpacked at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from work(batch.slice(i, 1).to_pylist().pop())
+
+    return run
+
+
 class _Chunk:
     """The tokens of a chunk's row and its distinct pairs of successive tokens."""
 
     def __init__(self, row: dict) -> None:
-        self.vocabulary, self.tokens = _unpack_sorted(row["vocabulary"]), _unpack(row["tokens"]).astype(np.int64)
-        self.owner = np.repeat(np.arange(len(row["sizes"])), row["sizes"])  # each token's document
-        self.at = np.flatnonzero(self.owner[1:] == self.owner[:-1])  # where a pair begins
-        self.pairs, first, self.pair = np.unique(ngrams(self.vocabulary[self.tokens], 2)[self.at], return_index=True, return_inverse=True)
+        self.vocabulary, self.tokens = _unpack_sorted(row["vocabulary"]), _unpack(row["tokens"]).astype(np.int32)
+        self.owner = np.repeat(np.arange(len(row["sizes"]), dtype=np.int32), row["sizes"])  # each token's document
+        self.at = np.flatnonzero(self.owner[1:] == self.owner[:-1]).astype(np.int32)  # where a pair begins
+        self.pairs, first, pair = np.unique(ngrams(self.vocabulary[self.tokens], 2)[self.at], return_index=True, return_inverse=True)
+        self.pair = pair.astype(np.int32)
         self.context, self.word = self.tokens[self.at[first]], self.tokens[self.at[first] + 1]
 
 
 def _requests(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For every chunk and bucket a block of the chunk's keys there, with their counts in its training documents."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            chunk, trained = _Chunk(row), ~np.array(row["held_out"])
-            used = (chunk.tokens[trained[chunk.owner]], chunk.pair[trained[chunk.owner[chunk.at]]])
-            for kind, keys, places in zip((WORDS, PAIRS), (chunk.vocabulary, chunk.pairs), used, strict=True):
-                counts = np.bincount(places, minlength=len(keys))
-                found, starts = np.unique((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
-                ends = [*starts[1:], len(keys)]
-                blocks = [
-                    {"chunk": row["chunk"], "kind": kind, "bucket": int(b), "keys": _pack_sorted(keys[i:j]), "counts": _pack(counts[i:j])}
-                    for b, i, j in zip(found, starts, ends, strict=True)
-                ]
-                yield pa.RecordBatch.from_pylist(blocks, pa.schema({"chunk": pa.int64(), "kind": pa.int32(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}))
+    def requests(row: dict) -> Iterator[pa.RecordBatch]:
+        chunk, trained = _Chunk(row), ~np.array(row["held_out"])
+        used = (chunk.tokens[trained[chunk.owner]], chunk.pair[trained[chunk.owner[chunk.at]]])
+        for kind, keys, places in zip((WORDS, PAIRS), (chunk.vocabulary, chunk.pairs), used, strict=True):
+            counts = np.bincount(places, minlength=len(keys))
+            found, starts = np.unique((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+            ends = [*starts[1:], len(keys)]
+            blocks = [
+                {"chunk": row["chunk"], "kind": kind, "bucket": int(b), "keys": _pack_sorted(keys[i:j]), "counts": _pack(counts[i:j])}
+                for b, i, j in zip(found, starts, ends, strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(blocks, pa.schema({"chunk": pa.int64(), "kind": pa.int32(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}))
 
-    return run
+    return _one_by_one(requests)
 
 
 def _count(blocks: pa.Table) -> pa.Table:
@@ -166,39 +177,38 @@ def _scores(single: _Discounted, double: _Discounted, unknown: float, schema: pa
     discounted counts and of the words' own probabilities.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            chunk, n = _Chunk(row), len(row["ids"])
-            blocks = sorted(row["answers"], key=lambda b: (b["kind"], b["bucket"]))
-            of_words, of_pairs = (np.concatenate([_unpack(b["answer"]) for b in blocks if b["kind"] == kind]).astype(np.int64) for kind in (WORDS, PAIRS))
-            count, pair_count = of_words >> 1, of_pairs >> 1
-            p = single.lower(count) / (single.total + SPARE)
-            lowered, seen = double.lower(pair_count), pair_count > 0
-            chance = np.log10(np.where(seen, lowered / (count[chunk.context] + SPARE), np.where(count > 0, p, unknown)[chunk.word]))
-            base = np.log10((count + 1) / (single.total + single.distinct + 1))
-
-            owner, word = chunk.owner[chunk.at], chunk.tokens[chunk.at + 1]
-            backed = np.flatnonzero((~seen & (count[chunk.context] > 0))[chunk.pair])
-            contexts = chunk.vocabulary[chunk.context[chunk.pair[backed]]].view(np.int64)
-            ends = np.searchsorted(owner[backed], np.arange(n + 1))
-            documents = {
-                "id": pa.array(row["ids"], schema.field("id").type),
-                "held_out": row["held_out"],
-                "n_tokens": np.bincount(owner, minlength=n),
-                "n_known": np.bincount(owner[count[word] > 0], minlength=n),
-                "base_score": np.bincount(owner, base[word], n),
-                "score": np.bincount(owner, chance[chunk.pair], n),
-                "backed": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(contexts)),
-            }
-            own = np.flatnonzero(seen & (of_pairs & 1 > 0))
-            kept, covered = (np.bincount(chunk.context[own], x, len(count)) for x in (lowered[own], p[chunk.word[own]]))
-            there = np.flatnonzero(kept)
-            masses = {"context": chunk.vocabulary[there].view(np.int64), "context_count": count[there], "kept": kept[there], "covered": covered[there]}
-            for part in (documents, masses):
-                size = len(next(iter(part.values())))
-                yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) if f.name in part else pa.nulls(size, f.type) for f in schema], schema=schema)
-
-    return run
+    def scores(row: dict) -> Iterator[pa.RecordBatch]:
+        chunk, n = _Chunk(row), len(row["ids"])
+        blocks = sorted(row["answers"], key=lambda b: (b["kind"], b["bucket"]))
+        of_words, of_pairs = (np.concatenate([_unpack(b["answer"]) for b in blocks if b["kind"] == kind]).astype(np.int64) for kind in (WORDS, PAIRS))
+        count, pair_count = of_words >> 1, of_pairs >> 1
+        p = single.lower(count) / (single.total + SPARE)
+        lowered, seen = double.lower(pair_count), pair_count > 0
+        chance = np.log10(np.where(seen, lowered / (count[chunk.context] + SPARE), np.where(count > 0, p, unknown)[chunk.word]))
+        base = np.log10((count + 1) / (single.total + single.distinct + 1))
+
+        owner, word = chunk.owner[chunk.at], chunk.tokens[chunk.at + 1]
+        backed = np.flatnonzero((~seen & (count[chunk.context] > 0))[chunk.pair])
+        contexts = chunk.vocabulary[chunk.context[chunk.pair[backed]]].view(np.int64)
+        ends = np.searchsorted(owner[backed], np.arange(n + 1))
+        documents = {
+            "id": pa.array(row["ids"], schema.field("id").type),
+            "held_out": row["held_out"],
+            "n_tokens": np.bincount(owner, minlength=n),
+            "n_known": np.bincount(owner[count[word] > 0], minlength=n),
+            "base_score": np.bincount(owner, base[word], n),
+            "score": np.bincount(owner, chance[chunk.pair], n),
+            "backed": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(contexts)),
+        }
+        own = np.flatnonzero(seen & (of_pairs & 1 > 0))
+        kept, covered = (np.bincount(chunk.context[own], x, len(count)) for x in (lowered[own], p[chunk.word[own]]))
+        there = np.flatnonzero(kept)
+        masses = {"context": chunk.vocabulary[there].view(np.int64), "context_count": count[there], "kept": kept[there], "covered": covered[there]}
+        for part in (documents, masses):
+            size = len(next(iter(part.values())))
+            yield pa.RecordBatch.from_arrays([pa.array(part[f.name], f.type) if f.name in part else pa.nulls(size, f.type) for f in schema], schema=schema)
+
+    return _one_by_one(scores)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
