@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +56,19 @@ def test_few_points_are_compared(spark, shape):
     assert found.agg(F.min("count"), F.max("count")).first()[0] >= 5
     assert found.agg(F.avg("count")).first()[0] < 5 * spatial_tree.FAN
     assert tree.points.groupBy("leaf").count().agg(F.max("count")).first()[0] <= spatial_tree.FAN
+
+
+def test_many_blocks_give_little_more_than_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(spatial_tree, "GROUP_QUERIES", 100)  # several tasks a block
+    rnd = np.random.default_rng(10)
+    places = np.concatenate([rnd.normal(0, 1, (3000, 2)), rnd.normal(40, 1e-3, (3000, 2)), rnd.uniform(-1e4, 1e4, (100, 2))])
+    points = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(places)], "id long, x double, y double")
+    queries = points.where("id % 5 = 0").select(F.col("id").alias("query"), F.col("x").alias("qx"), F.col("y").alias("qy"))
+    got = {}
+    for row in spatial_tree.nearest_candidates(queries, spatial_tree.build_tree(points), 5).collect():
+        got.setdefault(row.query, []).append((row.distance, row.id))
+    assert sum(map(len, got.values())) < 2 * 5 * len(got)
+    for i in range(0, len(places), 5):
+        dx, dy = (places - places[i]).T
+        distance = np.sqrt(dx * dx + dy * dy)
+        assert sorted(got[i])[:5] == [(distance[j], j) for j in np.lexsort((np.arange(len(places)), distance))[:5]]

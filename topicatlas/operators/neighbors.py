@@ -1,4 +1,4 @@
-"""Exact k nearest neighbours of map points, through a tree of bounding boxes.
+"""Exact k nearest neighbours of map points, through blocks of points near each other.
 
 Points sharing exact coordinates are reduced before the search to the
 k + 1 smallest titles per location: no answer can use more than k titles
@@ -55,8 +55,9 @@ def nearest_neighbors(
     pts = pts.where(finite(F.col("x")) & finite(F.col("y"))).withColumn("pid", F.monotonically_increasing_id())
     pts = materialize(pts, os.path.join(work_dir, "points"))
     tree = build_tree(_location_top(pts, k + 1).withColumnRenamed("title", "neighbor"))
-    asked = pts.select(F.col("pid").alias("query"), "title", F.col("x").alias("qx"), F.col("y").alias("qy"))
+    asked = pts.select(F.col("pid").alias("query"), F.col("x").alias("qx"), F.col("y").alias("qy"))
     others = nearest_candidates(asked, tree, k + 1).where("pid != query")
     nearest = Window.partitionBy("query").orderBy("distance", F.col("neighbor").asc_nulls_last())
     ranked = others.withColumn("rank", F.row_number().over(nearest).cast("long")).where(F.col("rank") <= k)
+    ranked = ranked.join(pts.select(F.col("pid").alias("query"), "title"), "query")
     return ranked.select("title", "rank", "neighbor", "distance")
