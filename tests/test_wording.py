@@ -194,3 +194,10 @@ def test_growth_in_studies(spark):
     families = spark.createDataFrame(families, "sub_id long, study_id long, versions long, first_year long")
     got = {r.topic_id: tuple(r)[1:] for r in studies.study_growth(spark.createDataFrame(rows, schema), families).collect()}
     assert got == {7: (1, 0, 1, 1, 0), 8: (1, 0, 1, 0, -1), None: (0, 0, 0, 1, 1)}
+
+
+def test_texts_are_split_into_words_once_for_their_set_and_once_to_leave_out_short_ones(spark):
+    texts = spark.createDataFrame([(1, "one two three four five six")], "id long, text string")
+    sets = set_similarity.shingle_sets(texts.repartition(2), "id", "text").withColumn("copy", F.xxhash64("shingles"))
+    assert sets._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 4  # each names its text twice at most
+    assert [(r.id, r.size) for r in sets.collect()] == [(1, 2)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topicatlas import tables
 from topicatlas.operators.components import connected_groups
-from topicatlas.operators.near_duplicates import hashed_shingles, words
+from topicatlas.operators.near_duplicates import SHINGLE_WORDS, hashed_shingles, words
 from topicatlas.sources.sinks import materialize
 
 
@@ -27,8 +27,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """id, shingles and size (their number) of every text of at least five words."""
-    sets = docs.select(F.col(id_col).alias("id"), hashed_shingles(words(F.col(text_col))).alias("shingles"))
-    return sets.withColumn("size", F.size("shingles")).where("size > 0")
+    # Words in a column of their own are split once a text, not once for every use.
+    split = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("_words")).where(F.size("_words") >= SHINGLE_WORDS)
+    return split.select("id", hashed_shingles(F.col("_words")).alias("shingles")).withColumn("size", F.size("shingles"))
 
 
 def similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -36,17 +37,26 @@ def similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Col
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles by which similar sets find each other: columns shingle, id, size."""
-    each = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    known = each.join(shared, "shingle").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+def _each_shingle(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "size", F.explode("shingles").alias("shingle"))
+
+
+def _rarest(shared: DataFrame, percent: int) -> DataFrame:
+    """Of each text's shared shingles, given with their number of holders, those among its rarest."""
+    known = shared.groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
     needed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    own = F.col("size") - F.size("shared")  # held by no other text: the rarest of all
+    own = F.col("size") - F.size("shared")  # not shared: the rarest of all
     first = F.slice("shared", F.lit(1), F.greatest(needed - own, F.lit(0)).cast("int"))
     return known.select("id", "size", F.explode(first.getField("shingle")).alias("shingle"))
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which similar sets find each other: columns shingle, id, size."""
+    each = _each_shingle(sets)
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    return _rarest(each.join(shared, "shingle"), percent)
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_x"))
@@ -100,23 +110,30 @@ def best_matches(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     Both have distinct id and text.  Only similarities of at least `percent`
     count; of several equal ones the least id wins.  Texts without a match give
     no row.  Equal texts on either side are compared once.
+
+    Only shingles that both sides hold are counted and sorted, so texts of `right`
+    that are unlike all of `left` cost one look at each of their shingles.
     """
-    mark = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"), "size")
-    own = _stored(shingle_sets(left, "id", "text").withColumn("mark", mark), "sets")
-    reduced = lambda sets: sets.groupBy("mark").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles"), F.any_value("size").alias("size"))
-    asked, others = reduced(own), reduced(shingle_sets(right, "id", "text").withColumn("mark", mark))
-    sided = lambda sets, side: sets.select(F.struct(F.lit(side).alias("side"), "id").alias("id"), "shingles", "size")
-    both = _stored(sided(asked, 0).union(sided(others, 1)), "sets")
-
-    met = _stored(rare_shingles(both, percent), "rare-shingles")
-    a = met.where("id.side = 0").select("shingle", F.col("id").alias("a"), F.col("size").alias("size_a"))
-    b = met.where("id.side = 1").select("shingle", F.col("id").alias("b"), "size")
-    pairs = a.join(b, "shingle").where(_sizes_allow("size_a", "size", percent)).select("a", "b").distinct()
-    found = pairs.join(both.select(F.col("id").alias("a"), F.col("shingles").alias("_x")), "a")
-    found = found.join(both.select(F.col("id").alias("b"), F.col("shingles").alias("_y")), "b")
+    mark = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"), "size").alias("mark")
+    own = _stored(shingle_sets(left, "id", "text").select("*", mark), "sets")
+    asked = own.groupBy("mark").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles"), F.any_value("size").alias("size"))
+    asked = _stored(asked, "asked")
+    others = _stored(shingle_sets(right, "id", "text").select("*", mark), "sets")
+    firsts = others.groupBy("mark").agg(F.min("id").alias("first"))
+    copies = _stored(others.select("id", "mark").join(firsts, "mark").where("id != first").select("id"), "copies")
+    others = others.join(copies, "id", "left_anti")
+
+    wanted = _stored(_each_shingle(asked).select("shingle").distinct(), "asked-shingles")
+    held = _stored(_each_shingle(others).join(wanted, "shingle"), "shared-shingles")
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"))
+    a = _rarest(_each_shingle(asked).join(holders, "shingle"), percent).select("shingle", F.col("id").alias("a"), F.col("size").alias("size_a"))
+    b = _rarest(held.join(holders, "shingle"), percent).select("shingle", F.col("id").alias("b"), "size")
+    pairs = _stored(a.join(b, "shingle").where(_sizes_allow("size_a", "size", percent)).select("a", "b").distinct(), "pairs")
+    found = pairs.join(asked.select(F.col("id").alias("a"), F.col("shingles").alias("_x")), "a")
+    found = found.join(others.select(F.col("id").alias("b"), F.col("shingles").alias("_y")), "b")
     found = found.withColumn("_n", F.size(F.array_intersect("_x", "_y"))).where(similar(F.col("_n"), F.size("_x"), F.size("_y"), percent))
     similarity = F.col("_n") / (F.size("_x") + F.size("_y") - F.col("_n"))
-    best = found.groupBy("a").agg(F.min(F.struct((-similarity).alias("far"), F.col("b.id").alias("id"))).alias("best"))
-    best = best.select(F.col("a.id").alias("first"), F.col("best.id").alias("match_id"), (-F.col("best.far")).alias("similarity"))
-    firsts = own.groupBy("mark").agg(F.min("id").alias("first"))
+    best = found.groupBy("a").agg(F.min(F.struct((-similarity).alias("far"), F.col("b").alias("id"))).alias("best"))
+    best = best.select(F.col("a").alias("first"), F.col("best.id").alias("match_id"), (-F.col("best.far")).alias("similarity"))
+    firsts = asked.select("mark", F.col("id").alias("first"))
     return own.select("id", "mark").join(firsts, "mark").join(best, "first").select("id", "match_id", "similarity")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from topicatlas.operators.placement import best_topics
 from topicatlas.operators.reports import orphan_points
 from topicatlas.operators.set_similarity import best_matches, similar_groups
+from topicatlas.sources.sinks import materialize
+from topicatlas.tables import new_output_dir
 
 #: Versions of a study share at least 80% of their five-word phrases with another version.
 SAME_STUDY_PERCENT = 80
@@ -62,7 +64,8 @@ def relink_orphans(points: DataFrame, metadata: DataFrame) -> DataFrame:
     Orphans are points whose title no metadata row has.  A match shares at
     least 80% of the five-word phrases; without one, all three are null.
     """
-    orphans = points.join(orphan_points(points, metadata).select("row_ord"), "row_ord", "left_semi")
+    orphans = points.select("row_ord", "abstract").join(orphan_points(points, metadata).select("row_ord"), "row_ord", "left_semi")
+    orphans = materialize(orphans, new_output_dir(points.sparkSession, "orphans"))  # so that no other text is split into words
     asked = orphans.select(F.col("row_ord").alias("id"), F.col("abstract").alias("text"))
     known = metadata.select(F.col("row_id").alias("id"), F.col("abstract").alias("text"))
     found = best_matches(asked, known, SAME_STUDY_PERCENT).join(metadata.select("row_id", "title"), F.col("match_id") == F.col("row_id"))
