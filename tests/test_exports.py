@@ -69,3 +69,15 @@ def test_pieces_parse_like_whole_files(spark, folder):
         whole = C.parsed_records(ingest.joined_pieces(pieces, kind)).select(*columns)
         mine = cut.where(F.col("kind") == kind)
         assert whole.exceptAll(mine).isEmpty() and mine.exceptAll(whole).isEmpty()
+
+
+def test_records_are_cut_into_cells_once(spark, monkeypatch):
+    plans, typed = [], exports.ingest.typed_from_records
+
+    def seen(records, export):
+        plans.append(records._jdf.queryExecution().optimizedPlan().toString())
+        return typed(records, export)
+
+    monkeypatch.setattr(exports.ingest, "typed_from_records", seen)
+    exports.growth_map_from_pieces(_pieces(spark, 10_000), tables.new_output_dir(spark, "once"))
+    assert len(plans) == 4 and not any("regexp_extract_all" in plan for plan in plans)

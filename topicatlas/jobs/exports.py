@@ -29,6 +29,7 @@ def _typed_tables(pieces: DataFrame, exports: Sequence[ingest.ExportKind], out_d
     The typed tables come back with `place`, each record's place in the delivery.
     """
     records = parsed_records(pieces, [e.kind for e in exports], work_dir=os.path.join(out_dir, "lines"))
+    records = materialize(records, os.path.join(out_dir, "records"))  # every table reads them, so they are cut into cells once
     materialize(ingest.overlong_from_records(records), os.path.join(out_dir, "quarantine"))
     typed = [materialize(ingest.typed_from_records(records, e), os.path.join(out_dir, e.kind)) for e in exports]
     return [t.withColumn("place", F.struct("file_id", "record_no")).drop("file_id", "record_no") for t in typed]
