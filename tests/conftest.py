@@ -40,6 +40,18 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def tasks_kept(spark):
+    """Shuffles keep their partitions, and only tables marked for it are broadcast, as with large tables."""
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def root_small():
     return os.path.join(data_root(), "sf0.001")

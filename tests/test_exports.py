@@ -81,3 +81,13 @@ def test_records_are_cut_into_cells_once(spark, monkeypatch):
     monkeypatch.setattr(exports.ingest, "typed_from_records", seen)
     exports.growth_map_from_pieces(_pieces(spark, 10_000), tables.new_output_dir(spark, "once"))
     assert len(plans) == 4 and not any("regexp_extract_all" in plan for plan in plans)
+
+
+def test_records_of_one_file_stay_spread_over_tasks(spark, tasks_kept):
+    body = b"Title,Reindexed Cluster Name\n" + b"".join(b"title %d,label\n" % i for i in range(400))
+    pieces = [(i, "cluster_labels", "labels.csv", body[at : at + 500]) for i, at in enumerate(range(0, len(body), 500))]
+    pieces = spark.createDataFrame(pieces, "chunk_id long, kind string, file_name string, body binary")
+    records = C.parsed_records(pieces, block_lines=10)
+    tasks = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400
+    assert max(tasks) < 200

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from table_folders import data_root
@@ -34,6 +35,21 @@ def test_topic_map_with_hot_key_split_is_unchanged(spark, folder):
     assert_same_rows(df, root, _sql("topic_map.sql"))
 
 
+def test_pairs_of_a_repeated_title_are_built_in_several_tasks(spark, tasks_kept):
+    text = F.lit("same").alias
+    points = spark.range(20).select(
+        F.col("id").alias("row_ord"), text("title"), F.lit(0.0).alias("x"), F.lit(0.0).alias("y"), F.lit(1).cast("long").alias("topic_id"), text("topic_key")
+    )
+    metadata = spark.range(8000).select(
+        F.col("id").alias("row_id"), text("title"), F.lit(2019.0).alias("years"), text("abstract"), text("session_title"), text("session_type")
+    )
+    names = points.where("row_ord = 0").select("title", "topic_id", text("topic_name"))
+    built = maps.topic_map(points, metadata, names, hot_key_rows=maps.HOT_KEY_ROWS)
+    tasks = [r["count"] for r in built.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20 * 8000
+    assert max(tasks) < 0.7 * sum(tasks)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_growth_map_matches_sql(spark, folder):
     root = os.path.join(data_root(), folder)

@@ -67,8 +67,10 @@ GROWTH_MAP_COLUMNS = [
 
 
 # Rows of one title a join task takes before the title is split over several
-# tasks: a boilerplate or null title may hold a third of all rows.
-HOT_KEY_ROWS = 50_000
+# tasks.  Each pairs with all rows that the other table has of the title, so a few
+# thousand on both sides already make millions of results.  A split copies the
+# other table's rows once for this many, a thousandth of the pairs.
+HOT_KEY_ROWS = 1_000
 
 def topic_map(
     points: DataFrame,

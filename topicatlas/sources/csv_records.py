@@ -457,7 +457,9 @@ def parsed_records(
     recs = found.where(F.col("record_no") >= 1)
     if "chunk_id" in source_files.columns:
         names = F.transform(split_cells("record"), normalize_header_name).alias("header")
-        recs = recs.drop("header").join(found.where(F.col("record_no") == 0).select("file_id", names), "file_id")
+        headers = found.where(F.col("record_no") == 0).select("file_id", names)
+        # One small row a file; a shuffle by file would gather each file in one task.
+        recs = recs.drop("header").join(F.broadcast(headers), "file_id")
     return recs.select(
         "file_id",
         "kind",
